@@ -11,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TOTAL = "decimal(38,2)"
-_HUNDRED = F.lit(100).cast("decimal(3,0)")
 
 
 def col(c: str | Column) -> Column:
@@ -23,14 +22,14 @@ def quotient(num: Column, den: Column, scale: int = 2) -> Column:
 
     `num` is a decimal with two places (or an integer), `den` a count or a decimal with two places.
     """
-    n = num.cast("decimal(26,2)")
+    n = num.cast("decimal(32,6)")
     d = den.cast("decimal(20,2)")
     return F.round(F.try_divide(n, d), scale).cast(TOTAL)
 
 
 def percent(part: Column, whole: Column, scale: int = 2) -> Column:
     """`part / whole * 100`, rounded half away from zero; NULL when `whole` is 0 or NULL."""
-    n = part.cast("decimal(21,2)") * _HUNDRED
+    n = part.cast("decimal(21,2)") * F.lit(100).cast("decimal(3,0)")
     d = whole.cast("decimal(20,2)")
     return F.round(F.try_divide(n, d), scale).cast(TOTAL)
 

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from tillroll.functions import bands, calendar
 from tillroll.functions.measures import TOTAL, percent
+from tillroll.functions.sqltext import cents, hundredths, rdiv
 
 # The gender mean ages are broadcast to the fact rows when there are at most this many genders.
 MAX_BROADCAST_GENDERS = 100_000
@@ -308,3 +309,114 @@ def customer_gender_conflicts(clean: DataFrame) -> DataFrame:
         )
         .where(F.col("genders") >= 2)
     )
+
+
+# --- reference SQL (DuckDB, over a view named retail_sales) --------------------------------
+
+_TIME_OF_DAY_SQL = """CASE WHEN h BETWEEN 6 AND 11 THEN 'Morning (6am-12pm)'
+         WHEN h BETWEEN 12 AND 16 THEN 'Afternoon (12pm-5pm)'
+         WHEN h BETWEEN 17 AND 20 THEN 'Evening (5pm-9pm)' ELSE 'Night (9pm+)' END"""
+_AGE_GROUP_SQL = """CASE WHEN age BETWEEN 18 AND 25 THEN '18-25 (Gen Z)'
+         WHEN age BETWEEN 26 AND 35 THEN '26-35 (Young Millennial)'
+         WHEN age BETWEEN 36 AND 45 THEN '36-45 (Senior Millennial)'
+         WHEN age BETWEEN 46 AND 55 THEN '46-55 (Gen X)'
+         WHEN age BETWEEN 56 AND 64 THEN '56-64 (Boomer)' ELSE 'Unknown' END"""
+_TIER_SQL = """CASE WHEN total_sale < 100 THEN 'Small (<100)' WHEN total_sale < 500 THEN 'Medium (100-499)'
+         WHEN total_sale < 1000 THEN 'Large (500-999)' ELSE 'Premium (1000+)' END"""
+
+GENDER_AGE_MEANS_SQL = f"""
+SELECT gender, count(*) AS rows, count(age) AS ages_present,
+       CAST({rdiv('sum(age)', 'count(age)')} AS INTEGER) AS mean_age
+FROM retail_sales WHERE total_sale IS NOT NULL GROUP BY gender"""
+
+CLEAN_SALES_SQL = f"""
+WITH kept AS (
+  SELECT *, CAST(substr(sale_time, 1, 2) AS INTEGER) AS h
+  FROM retail_sales WHERE total_sale IS NOT NULL),
+means AS ({GENDER_AGE_MEANS_SQL})
+SELECT transactions_id, sale_date, sale_time, customer_id, k.gender,
+  CAST(COALESCE(age, m.mean_age) AS INTEGER) AS age, category,
+  CAST(COALESCE(quantiy, 1) AS INTEGER) AS quantity,
+  CAST(COALESCE(CAST(price_per_unit AS DECIMAL(22,6)),
+       CAST(CAST({rdiv(cents('total_sale') + ' * 10000', 'quantiy')} AS DECIMAL(24,0))
+            * CAST(0.000001 AS DECIMAL(7,6)) AS DECIMAL(22,6))) AS DECIMAL(22,6)) AS price_per_unit,
+  CAST(COALESCE(cogs, 0) AS DECIMAL(18,2)) AS cogs,
+  total_sale,
+  CAST(total_sale - COALESCE(cogs, 0) AS DECIMAL(19,2)) AS gross_profit,
+  {hundredths(rdiv(cents('total_sale - COALESCE(cogs, 0)') + ' * 10000', cents('total_sale')))} AS profit_margin_pct,
+  CAST(year(sale_date) AS INTEGER) AS year,
+  CAST(month(sale_date) AS INTEGER) AS month_num,
+  rpad(monthname(sale_date), 9, ' ') AS month_name,
+  strftime(sale_date, '%Y-%m') AS year_month,
+  CAST(quarter(sale_date) AS INTEGER) AS quarter,
+  'Q' || CAST(quarter(sale_date) AS VARCHAR) AS quarter_label,
+  rpad(dayname(sale_date), 9, ' ') AS day_of_week,
+  CAST(dayofweek(sale_date) AS INTEGER) AS day_num,
+  h AS hour_of_day,
+  {_TIME_OF_DAY_SQL} AS time_of_day,
+  {_AGE_GROUP_SQL} AS age_group,
+  {_TIER_SQL} AS transaction_tier
+FROM kept k LEFT JOIN means m ON k.gender IS NOT DISTINCT FROM m.gender"""
+
+
+def with_clean(select_sql: str) -> str:
+    """A reference query over the clean rows, available as `clean`."""
+    return f"WITH clean AS ({CLEAN_SALES_SQL})\n{select_sql}"
+
+
+SALES_BANDS_SQL = f"""
+SELECT transactions_id, customer_id, total_sale,
+  {_TIME_OF_DAY_SQL.replace('h ', 'CAST(substr(sale_time, 1, 2) AS INTEGER) ')} AS time_of_day,
+  {_AGE_GROUP_SQL} AS age_group, {_TIER_SQL} AS transaction_tier
+FROM retail_sales WHERE total_sale IS NOT NULL"""
+
+NULL_PROFILE_SQL = """
+SELECT count(*) AS total_rows, count(transactions_id) AS valid_transaction_id, count(age) AS valid_age,
+  count(quantiy) AS valid_quantity, count(cogs) AS valid_cogs, count(total_sale) AS valid_total_sale,
+  count(*) - count(age) AS null_age, count(*) - count(quantiy) AS null_quantity,
+  count(*) - count(cogs) AS null_cogs
+FROM retail_sales"""
+
+DOMAIN_VIOLATION_PROFILE_SQL = """
+SELECT rule, rows FROM (
+  SELECT count(*) FILTER (WHERE category NOT IN ('Clothing', 'Electronics', 'Beauty')) AS category_unknown,
+    count(*) FILTER (WHERE gender NOT IN ('Male', 'Female')) AS gender_unknown,
+    count(*) FILTER (WHERE age < 18 OR age > 64) AS age_out_of_range,
+    count(*) FILTER (WHERE quantiy <= 0) AS quantity_not_positive,
+    count(*) FILTER (WHERE total_sale <= 0) AS sale_not_positive,
+    count(*) FILTER (WHERE cogs > total_sale) AS cost_above_sale,
+    count(*) FILTER (WHERE sale_date < DATE '2022-01-01' OR sale_date > DATE '2023-12-31') AS date_out_of_period
+  FROM retail_sales)
+UNPIVOT (rows FOR rule IN (category_unknown, gender_unknown, age_out_of_range, quantity_not_positive,
+                          sale_not_positive, cost_above_sale, date_out_of_period))"""
+
+DUPLICATE_SALES_PROFILE_SQL = """
+WITH rows_distinct AS (SELECT DISTINCT * FROM retail_sales),
+ids AS (SELECT transactions_id, count(*) AS n FROM retail_sales WHERE transactions_id IS NOT NULL GROUP BY 1),
+vars AS (SELECT transactions_id, count(*) AS v FROM rows_distinct WHERE transactions_id IS NOT NULL GROUP BY 1)
+SELECT (SELECT count(*) FROM retail_sales) AS total_rows,
+       (SELECT count(*) FROM rows_distinct) AS distinct_rows,
+       (SELECT count(*) FROM retail_sales) - (SELECT count(*) FROM rows_distinct) AS repeated_copies,
+       (SELECT count(*) FROM ids WHERE n >= 2) AS repeated_ids,
+       (SELECT count(*) FROM vars WHERE v >= 2) AS conflicting_ids"""
+
+PRICE_CONSISTENCY_CHECK_SQL = """
+SELECT transactions_id, quantiy, price_per_unit, total_sale,
+  CAST(price_per_unit * quantiy AS DECIMAL(38,2)) AS expected_total,
+  CAST(total_sale - price_per_unit * quantiy AS DECIMAL(38,2)) AS difference
+FROM retail_sales
+WHERE price_per_unit IS NOT NULL AND quantiy IS NOT NULL AND total_sale IS NOT NULL
+  AND price_per_unit * quantiy <> total_sale"""
+
+LOSS_MAKING_SALES_SQL = with_clean(
+    "SELECT transactions_id, sale_date, customer_id, category, total_sale, cogs, gross_profit "
+    "FROM clean WHERE gross_profit < 0"
+)
+REVENUE_TOTAL_SQL = with_clean("SELECT CAST(sum(total_sale) AS DECIMAL(38,2)) AS total_revenue FROM clean")
+CATEGORY_COUNTS_SQL = with_clean("SELECT category, count(*) AS rows FROM clean GROUP BY category")
+CUSTOMER_GENDER_CONFLICTS_SQL = with_clean(
+    """SELECT customer_id, count(DISTINCT coalesce(gender, chr(0))) AS genders, count(*) AS rows,
+  CAST(sum(total_sale) AS DECIMAL(38,2)) AS revenue
+FROM clean WHERE customer_id IS NOT NULL GROUP BY customer_id
+HAVING count(DISTINCT coalesce(gender, chr(0))) >= 2"""
+)

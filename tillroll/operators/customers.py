@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import measures as M
+from tillroll.functions.sqltext import hundredths, mean2, money, pct_count, pct_money, rdiv
+from tillroll.operators.cleaning import with_clean
+from tillroll.operators.reports import AOV_SQL, MARGIN_SQL, PROFIT_SQL, REV_SQL, TXN_SQL, UNITS_SQL
 from tillroll.operators.ranking import add_tiles, approx_tile
 
 DEFAULT_AS_OF = dt.date(2024, 1, 1)
@@ -232,3 +235,129 @@ def cohort_retention(clean: DataFrame) -> DataFrame:
         )
         .orderBy("cohort", "months_since")
     )
+
+
+# --- reference SQL (DuckDB, over a view named retail_sales; as_of 2024-01-01) ----------------
+
+_AS_OF_SQL = "DATE '2024-01-01'"
+
+CUSTOMER_SUMMARY_SQL = with_clean(f"""
+, cat AS (
+  SELECT customer_id, gender, category, count(*) AS n FROM clean
+  WHERE category IS NOT NULL GROUP BY ALL),
+fav AS (
+  SELECT customer_id, gender, first(category ORDER BY n DESC, category ASC) AS preferred_category
+  FROM cat GROUP BY ALL)
+SELECT c.customer_id, c.gender, max(age) AS age, max(age_group) AS age_group,
+  min(sale_date) AS first_purchase_date, max(sale_date) AS last_purchase_date,
+  CAST(max(sale_date) - min(sale_date) AS INTEGER) AS customer_tenure_days,
+  {TXN_SQL} AS total_transactions, {REV_SQL} AS total_revenue, {PROFIT_SQL} AS total_profit,
+  {AOV_SQL} AS avg_order_value, {UNITS_SQL} AS total_units_purchased,
+  count(DISTINCT category) AS categories_purchased, any_value(f.preferred_category) AS preferred_category,
+  {MARGIN_SQL} AS avg_margin_pct,
+  CAST({_AS_OF_SQL} - max(sale_date) AS INTEGER) AS days_since_last_purchase
+FROM clean c LEFT JOIN fav f
+  ON c.customer_id IS NOT DISTINCT FROM f.customer_id AND c.gender IS NOT DISTINCT FROM f.gender
+GROUP BY c.customer_id, c.gender""")
+
+_RFM_RAW_BODY = f"""
+  SELECT customer_id, gender, max(age) AS age, max(age_group) AS age_group,
+    CAST({_AS_OF_SQL} - max(sale_date) AS INTEGER) AS recency_days,
+    {TXN_SQL} AS frequency, {REV_SQL} AS monetary
+  FROM clean GROUP BY customer_id, gender"""
+RFM_RAW_SQL = with_clean(_RFM_RAW_BODY)
+
+
+def _scores_sql(recent_high: bool) -> str:
+    tie = "customer_id ASC NULLS LAST, gender ASC NULLS LAST"
+    r_tile = f"ntile(5) OVER (ORDER BY recency_days DESC NULLS FIRST, {tie})"
+    r = r_tile if recent_high else f"6 - {r_tile}"
+    return f"""
+, raw AS ({_RFM_RAW_BODY})
+, scores AS (
+  SELECT *, CAST({r} AS INTEGER) AS r_score,
+    CAST(ntile(5) OVER (ORDER BY frequency ASC NULLS LAST, {tie}) AS INTEGER) AS f_score,
+    CAST(ntile(5) OVER (ORDER BY monetary ASC NULLS LAST, {tie}) AS INTEGER) AS m_score
+  FROM raw)"""
+
+
+_SEGMENT_CASE_SQL = """CASE
+    WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champions'
+    WHEN r_score >= 3 AND f_score >= 3 AND m_score >= 3 THEN 'Loyal Customers'
+    WHEN r_score >= 4 AND f_score <= 2 THEN 'Promising (New)'
+    WHEN r_score <= 2 AND f_score >= 4 AND m_score >= 4 THEN 'At Risk'
+    WHEN r_score <= 2 AND f_score >= 3 THEN 'Need Attention'
+    WHEN r_score >= 3 AND f_score >= 3 AND m_score <= 2 THEN 'Potential Loyalists'
+    WHEN r_score <= 2 AND f_score <= 2 AND m_score <= 2 THEN 'Lost / Churned'
+    ELSE 'Others' END"""
+_PRIORITY_CASE_SQL = """CASE
+    WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 1
+    WHEN r_score >= 3 AND f_score >= 3 AND m_score >= 3 THEN 4
+    WHEN r_score >= 4 AND f_score <= 2 THEN 3
+    WHEN r_score <= 2 AND f_score >= 4 AND m_score >= 4 THEN 2
+    ELSE 4 END"""
+
+
+def _segments_cte(recent_high: bool = False) -> str:
+    return _scores_sql(recent_high) + f"""
+, segments AS (
+  SELECT *, CAST(r_score + f_score + m_score AS INTEGER) AS rfm_total_score,
+    CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_code,
+    {_SEGMENT_CASE_SQL} AS customer_segment, CAST({_PRIORITY_CASE_SQL} AS INTEGER) AS action_priority
+  FROM scores)"""
+
+
+RFM_SCORES_SQL = with_clean(_scores_sql(False) + "\nSELECT * FROM scores")
+RFM_SEGMENTS_SQL = with_clean(_segments_cte(False) + "\nSELECT * FROM segments")
+RFM_SEGMENTS_RECENT_HIGH_SQL = with_clean(_segments_cte(True) + "\nSELECT * FROM segments")
+SEGMENT_COUNTS_SQL = with_clean(
+    _segments_cte() + "\nSELECT customer_segment, count(*) AS customers FROM segments GROUP BY 1"
+)
+SEGMENT_REVENUE_SHARE_SQL = with_clean(_segments_cte() + f"""
+, g AS (SELECT customer_segment, count(*) AS members, {money('sum(monetary)')} AS revenue
+        FROM segments GROUP BY 1)
+SELECT *, {pct_money('revenue', '(SELECT sum(revenue) FROM g)')} AS revenue_share_pct FROM g""")
+RFM_CELL_COUNTS_SQL = with_clean(_segments_cte() + f"""
+SELECT r_score, f_score, m_score, any_value(rfm_code) AS rfm_code,
+  any_value(customer_segment) AS customer_segment, count(*) AS customers,
+  {money('sum(monetary)')} AS revenue
+FROM segments GROUP BY r_score, f_score, m_score""")
+RFM_SEGMENT_PROFILE_SQL = with_clean(_segments_cte() + f"""
+SELECT customer_segment, any_value(action_priority) AS action_priority, count(*) AS members,
+  {hundredths(rdiv('sum(recency_days) * 100', 'count(recency_days)'))} AS avg_recency_days,
+  {hundredths(rdiv('sum(frequency) * 100', 'count(frequency)'))} AS avg_frequency,
+  {mean2('monetary')} AS avg_monetary,
+  {hundredths(rdiv('sum(rfm_total_score) * 100', 'count(rfm_total_score)'))} AS avg_total_score
+FROM segments GROUP BY customer_segment""")
+
+
+def _segment_mix_sql(group: str) -> str:
+    return with_clean(_segments_cte() + f"""
+SELECT s.customer_segment, c.{group}, {money('sum(c.total_sale)')} AS revenue,
+  count(c.transactions_id) AS transactions, count(DISTINCT c.customer_id) AS customers
+FROM clean c JOIN segments s
+  ON c.customer_id IS NOT DISTINCT FROM s.customer_id AND c.gender IS NOT DISTINCT FROM s.gender
+GROUP BY s.customer_segment, c.{group}""")
+
+
+SEGMENT_CATEGORY_MIX_SQL = _segment_mix_sql("category")
+SEGMENT_MONTHLY_REVENUE_SQL = _segment_mix_sql("year_month")
+
+TOP_CUSTOMERS_BY_REVENUE_SQL = with_clean(f"""
+, s AS (SELECT customer_id, gender, {REV_SQL} AS total_revenue, {TXN_SQL} AS total_transactions,
+        max(sale_date) AS last_purchase_date FROM clean GROUP BY customer_id, gender)
+SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC NULLS LAST, customer_id ASC NULLS LAST,
+         gender ASC NULLS LAST) AS INTEGER) AS revenue_rank, *
+FROM s ORDER BY revenue_rank LIMIT 100""")
+
+COHORT_RETENTION_SQL = with_clean(f"""
+, act AS (SELECT DISTINCT customer_id, year * 12 + month_num - 1 AS m FROM clean
+          WHERE customer_id IS NOT NULL AND sale_date IS NOT NULL),
+firsts AS (SELECT customer_id, min(m) AS c FROM act GROUP BY 1),
+sizes AS (SELECT c, count(*) AS cohort_size FROM firsts GROUP BY 1),
+counts AS (SELECT f.c, a.m - f.c AS months_since, count(*) AS customers
+           FROM act a JOIN firsts f USING (customer_id) GROUP BY 1, 2)
+SELECT strftime(make_date(CAST(counts.c // 12 AS INTEGER), CAST(counts.c % 12 + 1 AS INTEGER), 1), '%Y-%m') AS cohort,
+  CAST(months_since AS INTEGER) AS months_since, cohort_size, customers,
+  {pct_count('customers', 'cohort_size')} AS retention_pct
+FROM counts JOIN sizes USING (c)""")

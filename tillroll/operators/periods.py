@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import calendar
 from tillroll.functions import measures as M
+from tillroll.functions.sqltext import cents, hundredths, pct_money, rdiv
+from tillroll.operators.cleaning import with_clean
 
 
 def _dated(clean: DataFrame) -> DataFrame:
@@ -226,3 +228,74 @@ def monthly_revenue_forecast(clean: DataFrame, horizon: int = 12) -> DataFrame:
         F.round(factor, 4).alias("seasonal_factor"),
         F.round(F.greatest(trend * factor, F.lit(0.0)), 2).alias("forecast_revenue"),
     ).orderBy("period_start")
+
+
+# --- reference SQL (DuckDB, over a view named retail_sales) --------------------------------
+
+CALENDAR_TABLE_SQL = with_clean("""
+, days AS (SELECT CAST(unnest(generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY)) AS DATE) AS date
+           FROM clean WHERE sale_date IS NOT NULL HAVING min(sale_date) IS NOT NULL),
+sold AS (SELECT DISTINCT sale_date FROM clean WHERE sale_date IS NOT NULL)
+SELECT date, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month_num,
+  rpad(monthname(date), 9, ' ') AS month_name, strftime(date, '%Y-%m') AS year_month,
+  CAST(quarter(date) AS INTEGER) AS quarter, 'Q' || CAST(quarter(date) AS VARCHAR) AS quarter_label,
+  rpad(dayname(date), 9, ' ') AS day_of_week, CAST(dayofweek(date) AS INTEGER) AS day_num,
+  sold.sale_date IS NOT NULL AS has_sales
+FROM days LEFT JOIN sold ON days.date = sold.sale_date""")
+
+DAILY_REVENUE_CALENDAR_SQL = with_clean("""
+, days AS (SELECT CAST(unnest(generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY)) AS DATE) AS date
+           FROM clean WHERE sale_date IS NOT NULL HAVING min(sale_date) IS NOT NULL),
+daily AS (SELECT sale_date, sum(total_sale) AS rev, count(transactions_id) AS txn,
+          count(DISTINCT customer_id) AS cust FROM clean WHERE sale_date IS NOT NULL GROUP BY 1)
+SELECT date, CAST(coalesce(rev, 0) AS DECIMAL(38,2)) AS revenue, coalesce(txn, 0) AS transactions,
+  coalesce(cust, 0) AS customers,
+  CAST(sum(coalesce(rev, 0)) OVER (ORDER BY date) AS DECIMAL(38,2)) AS running_revenue
+FROM days LEFT JOIN daily ON days.date = daily.sale_date""")
+
+
+def _period_sql(index: str, per_year: int, label: str, start: str) -> str:
+    return with_clean(f"""
+, per AS (SELECT {index} AS i, sum(total_sale) AS rev FROM clean WHERE sale_date IS NOT NULL GROUP BY 1),
+periods AS (SELECT unnest(generate_series(min(i), max(i))) AS i FROM per HAVING min(i) IS NOT NULL),
+filled AS (SELECT p.i, CAST(coalesce(rev, 0) AS DECIMAL(38,2)) AS revenue FROM periods p LEFT JOIN per USING (i))
+SELECT {label} AS period, {start} AS period_start, f.revenue, p.revenue AS prev_revenue,
+  {pct_money('f.revenue - p.revenue', 'p.revenue')} AS growth_pct,
+  y.revenue AS year_ago_revenue,
+  {pct_money('f.revenue - y.revenue', 'y.revenue')} AS yoy_growth_pct
+FROM filled f LEFT JOIN filled p ON p.i = f.i - 1 LEFT JOIN filled y ON y.i = f.i - {per_year}""")
+
+
+PERIOD_COMPARISON_MONTH_SQL = _period_sql(
+    "year * 12 + month_num - 1", 12,
+    "strftime(make_date(CAST(f.i // 12 AS INTEGER), CAST(f.i % 12 + 1 AS INTEGER), 1), '%Y-%m')",
+    "make_date(CAST(f.i // 12 AS INTEGER), CAST(f.i % 12 + 1 AS INTEGER), 1)",
+)
+PERIOD_COMPARISON_QUARTER_SQL = _period_sql(
+    "year * 4 + quarter - 1", 4,
+    "CAST(f.i // 4 AS VARCHAR) || '-Q' || CAST(f.i % 4 + 1 AS VARCHAR)",
+    "make_date(CAST(f.i // 4 AS INTEGER), CAST((f.i % 4) * 3 + 1 AS INTEGER), 1)",
+)
+PERIOD_COMPARISON_YEAR_SQL = _period_sql(
+    "year", 1, "CAST(f.i AS VARCHAR)", "make_date(CAST(f.i AS INTEGER), 1, 1)"
+)
+
+PEAK_WINDOW_SHARE_SQL = with_clean(f"""
+, starts AS (SELECT CAST(unnest(generate_series(0, 23)) AS INTEGER) AS start_hour),
+w AS (SELECT s.start_hour, CAST(coalesce(sum(c.total_sale), 0) AS DECIMAL(38,2)) AS revenue
+      FROM starts s LEFT JOIN clean c ON (c.hour_of_day - s.start_hour + 24) % 24 < 5
+      GROUP BY s.start_hour)
+SELECT start_hour, CAST((start_hour + 4) % 24 AS INTEGER) AS end_hour, revenue,
+  {pct_money('revenue', '(SELECT sum(total_sale) FROM clean)')} AS share_pct
+FROM w""")
+
+SEASONALITY_INDEX_SQL = with_clean(f"""
+, months AS (SELECT year, month_num, sum(total_sale) AS rev FROM clean WHERE sale_date IS NOT NULL GROUP BY 1, 2),
+q AS (SELECT CAST((month_num - 1) // 3 + 1 AS INTEGER) AS quarter, sum(rev) AS s, count(*) AS n FROM months GROUP BY 1),
+t AS (SELECT sum(rev) AS s, count(*) AS n FROM months)
+SELECT quarter, q.n AS months_inside,
+  {hundredths(rdiv(cents('q.s'), 'q.n'))} AS mean_inside,
+  {hundredths(rdiv(cents('t.s - q.s'), 't.n - q.n'))} AS mean_outside,
+  CASE WHEN t.n - q.n > 0 THEN {hundredths(rdiv(cents('q.s') + ' * (t.n - q.n) * 100', cents('t.s - q.s') + ' * q.n'))} END
+    AS seasonality_index
+FROM q, t""")

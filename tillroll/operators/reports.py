@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import bands, calendar
 from tillroll.functions import measures as M
+from tillroll.functions.sqltext import hundredths, mean2, money, pct_count, pct_money, ratio_count, ratio_money, rdiv
+from tillroll.operators.cleaning import with_clean
 
 
 def _asc(*names: str):
@@ -337,3 +339,125 @@ def tier_share_by_month(clean: DataFrame) -> DataFrame:
         F.col("year_month").asc_nulls_last(),
         bands.rank_of(F.col("transaction_tier"), bands.TIER_ORDER).asc_nulls_last(),
     )
+
+
+# --- reference SQL (DuckDB, over a view named retail_sales) --------------------------------
+
+TXN_SQL = "count(transactions_id)"
+CUST_SQL = "count(DISTINCT customer_id)"
+REV_SQL = money("sum(total_sale)")
+PROFIT_SQL = money("sum(gross_profit)")
+MARGIN_SQL = mean2("profit_margin_pct")
+AOV_SQL = mean2("total_sale")
+UNITS_SQL = "CAST(sum(quantity) AS BIGINT)"
+
+MONTHLY_SALES_SQL = with_clean(f"""
+SELECT year, month_num, month_name, year_month, quarter_label,
+  {TXN_SQL} AS total_transactions, {CUST_SQL} AS unique_customers, {REV_SQL} AS total_revenue,
+  {PROFIT_SQL} AS total_profit, {MARGIN_SQL} AS avg_margin_pct, {AOV_SQL} AS avg_order_value,
+  {UNITS_SQL} AS total_units_sold
+FROM clean GROUP BY year, month_num, month_name, year_month, quarter_label""")
+
+
+def _yoy_sql(keys: str, base: int, target: int) -> str:
+    return with_clean(f"""
+, per_year AS (
+  SELECT {keys}, month_name, year, sum(total_sale) AS rev, count(transactions_id) AS txn
+  FROM clean GROUP BY {keys}, month_name, year),
+piv AS (
+  SELECT {keys}, month_name,
+    CAST(max(CASE WHEN year = {base} THEN rev ELSE 0 END) AS DECIMAL(38,2)) AS rb,
+    CAST(max(CASE WHEN year = {target} THEN rev ELSE 0 END) AS DECIMAL(38,2)) AS rt,
+    CAST(max(CASE WHEN year = {base} THEN txn ELSE 0 END) AS BIGINT) AS tb,
+    CAST(max(CASE WHEN year = {target} THEN txn ELSE 0 END) AS BIGINT) AS tt
+  FROM per_year GROUP BY {keys}, month_name)
+SELECT {keys}, month_name, rb AS revenue_{base}, rt AS revenue_{target},
+  CAST(rt - rb AS DECIMAL(38,2)) AS revenue_growth,
+  {pct_money('rt - rb', 'rb')} AS revenue_growth_pct, tb AS txns_{base}, tt AS txns_{target}
+FROM piv""")
+
+
+YOY_COMPARISON_SQL = _yoy_sql("month_num", 2022, 2023)
+CATEGORY_YOY_COMPARISON_SQL = _yoy_sql("category, month_num", 2022, 2023)
+
+CATEGORY_PERFORMANCE_SQL = with_clean(f"""
+, g AS (
+  SELECT category, {TXN_SQL} AS total_transactions, {CUST_SQL} AS unique_customers,
+    {REV_SQL} AS total_revenue, {PROFIT_SQL} AS total_profit, {MARGIN_SQL} AS avg_margin_pct,
+    {AOV_SQL} AS avg_order_value, {UNITS_SQL} AS units_sold,
+    {hundredths(rdiv("sum(CAST(price_per_unit * 1000000 AS HUGEINT))", "count(price_per_unit) * 10000"))}
+      AS avg_price_per_unit
+  FROM clean GROUP BY category)
+SELECT *, {pct_money('total_revenue', '(SELECT sum(total_revenue) FROM g)')} AS revenue_share_pct FROM g
+""")
+
+CATEGORY_MONTHLY_TREND_SQL = with_clean(f"""
+SELECT year_month, year, month_num, month_name, category, {REV_SQL} AS revenue, {TXN_SQL} AS transactions,
+  {PROFIT_SQL} AS profit, {MARGIN_SQL} AS margin_pct
+FROM clean GROUP BY year_month, year, month_num, month_name, category""")
+
+GENDER_ANALYSIS_SQL = with_clean(f"""
+SELECT gender, category, {TXN_SQL} AS total_transactions, {REV_SQL} AS total_revenue,
+  {AOV_SQL} AS avg_order_value, {UNITS_SQL} AS units_sold, {MARGIN_SQL} AS avg_margin_pct,
+  {CUST_SQL} AS unique_customers
+FROM clean GROUP BY gender, category""")
+
+AGE_ANALYSIS_SQL = with_clean(f"""
+SELECT age_group, category, {TXN_SQL} AS total_transactions, {REV_SQL} AS total_revenue,
+  {AOV_SQL} AS avg_order_value, {UNITS_SQL} AS units_sold, {CUST_SQL} AS unique_customers
+FROM clean GROUP BY age_group, category""")
+
+AGE_GENDER_MATRIX_SQL = with_clean(f"""
+SELECT age_group, gender, {TXN_SQL} AS total_transactions, {REV_SQL} AS total_revenue,
+  {AOV_SQL} AS avg_order_value, {CUST_SQL} AS unique_customers
+FROM clean GROUP BY age_group, gender""")
+
+TIME_OF_DAY_ANALYSIS_SQL = with_clean(f"""
+SELECT hour_of_day, time_of_day, day_of_week, day_num, {TXN_SQL} AS total_transactions,
+  {REV_SQL} AS total_revenue, {AOV_SQL} AS avg_order_value, {UNITS_SQL} AS units_sold
+FROM clean GROUP BY hour_of_day, time_of_day, day_of_week, day_num""")
+
+QUARTERLY_PERFORMANCE_SQL = with_clean(f"""
+SELECT year, quarter, quarter_label, CAST(year AS VARCHAR) || '-Q' || CAST(quarter AS VARCHAR) AS year_quarter,
+  {TXN_SQL} AS total_transactions, {CUST_SQL} AS unique_customers, {REV_SQL} AS total_revenue,
+  {PROFIT_SQL} AS total_profit, {MARGIN_SQL} AS avg_margin_pct, {AOV_SQL} AS avg_order_value
+FROM clean GROUP BY year, quarter, quarter_label""")
+
+PROFITABILITY_HEATMAP_SQL = with_clean(f"""
+SELECT year, month_num, month_name, year_month, category, {REV_SQL} AS revenue,
+  {money('sum(cogs)')} AS total_cogs, {PROFIT_SQL} AS gross_profit, {MARGIN_SQL} AS margin_pct,
+  {TXN_SQL} AS transactions
+FROM clean GROUP BY year, month_num, month_name, year_month, category""")
+
+TRANSACTION_DISTRIBUTION_SQL = with_clean(f"""
+, g AS (
+  SELECT transaction_tier, category, gender, {TXN_SQL} AS count_of_transactions,
+    {REV_SQL} AS total_revenue, {AOV_SQL} AS avg_sale_value
+  FROM clean GROUP BY transaction_tier, category, gender)
+SELECT *, {pct_count('count_of_transactions', '(SELECT sum(count_of_transactions) FROM g)')} AS pct_of_total
+FROM g""")
+
+EXECUTIVE_KPIS_SQL = with_clean(f"""
+, k AS (
+  SELECT {TXN_SQL} AS total_transactions, {CUST_SQL} AS total_customers, {REV_SQL} AS total_revenue,
+    {PROFIT_SQL} AS total_gross_profit, {MARGIN_SQL} AS avg_profit_margin_pct,
+    {AOV_SQL} AS avg_order_value, {UNITS_SQL} AS total_units_sold,
+    min(sale_date) AS data_start_date, max(sale_date) AS data_end_date,
+    count(DISTINCT year_month) AS months_of_data
+  FROM clean)
+SELECT *, {ratio_money('total_revenue', 'total_customers')} AS revenue_per_customer,
+  {ratio_count('total_transactions', 'total_customers')} AS avg_txns_per_customer
+FROM k""")
+
+MONTHLY_CATEGORY_SHARE_SQL = with_clean(f"""
+, g AS (SELECT year_month, category, {REV_SQL} AS revenue FROM clean GROUP BY year_month, category),
+m AS (SELECT year_month, CAST(sum(revenue) AS DECIMAL(38,2)) AS month_revenue FROM g GROUP BY year_month)
+SELECT g.year_month, category, revenue, month_revenue, {pct_money('revenue', 'month_revenue')} AS share_pct
+FROM g JOIN m ON g.year_month IS NOT DISTINCT FROM m.year_month""")
+
+TIER_SHARE_BY_MONTH_SQL = with_clean(f"""
+, g AS (SELECT year_month, transaction_tier, {TXN_SQL} AS transactions, {REV_SQL} AS revenue
+        FROM clean GROUP BY year_month, transaction_tier),
+m AS (SELECT year_month, sum(transactions) AS mt FROM g GROUP BY year_month)
+SELECT g.year_month, transaction_tier, transactions, revenue, {pct_count('transactions', 'mt')} AS pct_of_month
+FROM g JOIN m ON g.year_month IS NOT DISTINCT FROM m.year_month""")

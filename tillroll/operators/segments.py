@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import measures as M
-from tillroll.operators.customers import CUSTOMER_KEY
+from tillroll.operators.cleaning import with_clean
+from tillroll.operators.customers import _AS_OF_SQL, CUSTOMER_KEY, _segments_cte
+from tillroll.operators.reports import REV_SQL, TXN_SQL
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]):
@@ -121,3 +123,18 @@ def customer_360(summary: DataFrame, segments: DataFrame) -> DataFrame:
         "customer_segment",
         "action_priority",
     )
+
+
+# --- reference SQL (DuckDB, over a view named retail_sales; as_of 2024-01-01) ----------------
+
+CUSTOMER_360_SQL = with_clean(_segments_cte() + f"""
+, s AS (SELECT customer_id, gender, {TXN_SQL} AS total_transactions, {REV_SQL} AS total_revenue,
+        CAST({_AS_OF_SQL} - max(sale_date) AS INTEGER) AS days_since_last_purchase
+        FROM clean GROUP BY customer_id, gender),
+fav AS (SELECT customer_id, gender, first(category ORDER BY n DESC, category ASC) AS preferred_category
+        FROM (SELECT customer_id, gender, category, count(*) AS n FROM clean
+              WHERE category IS NOT NULL GROUP BY ALL) GROUP BY ALL)
+SELECT s.customer_id, s.gender, total_transactions, total_revenue, f.preferred_category,
+  days_since_last_purchase, g.rfm_code, g.customer_segment, g.action_priority
+FROM s JOIN segments g ON s.customer_id IS NOT DISTINCT FROM g.customer_id AND s.gender IS NOT DISTINCT FROM g.gender
+LEFT JOIN fav f ON s.customer_id IS NOT DISTINCT FROM f.customer_id AND s.gender IS NOT DISTINCT FROM f.gender""")
