@@ -7,8 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, customers, periods, reports, segments, slices
-from tillroll.schema import SLICES_SCHEMA
+from tillroll.operators import approx, cleaning, customers, ingest, periods, reports, segments, slices
+from tillroll.plans import catalog, export, load
+from tillroll.schema import CSV_LINES_SCHEMA, SLICES_SCHEMA
+from tillroll.session import job_folder
 from tillroll.sources.sales import scan_sales as _scan
 
 
@@ -278,3 +280,91 @@ def sliced_category_performance(spark, tables_dir):
     return slices.sliced_category_performance(
         clean_no_age(spark, tables_dir), dashboard_slices(spark, tables_dir)
     )
+
+
+# --- register CSV exports ------------------------------------------------------------------------
+
+
+def csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The delivered export lines with their fixed schema."""
+    df = spark.read.parquet(table_path(tables_dir, "sales_csv_lines"))
+    return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in CSV_LINES_SCHEMA.fields])
+
+
+def ingest_sales_csv(spark, tables_dir):
+    """Load the export lines into a fresh load folder; return the accepted typed rows written."""
+    target = job_folder(spark, "ingest_sales_csv", fresh=True)
+    load.load_sales_csv(csv_lines(spark, tables_dir), target)
+    return load.loaded_sales(spark, target).drop("arrived_at")
+
+
+def quarantine_bad_csv_lines(spark, tables_dir):
+    """Load the export lines into a fresh load folder; return the quarantined lines written."""
+    target = job_folder(spark, "quarantine_bad_csv_lines", fresh=True)
+    load.load_sales_csv(csv_lines(spark, tables_dir), target)
+    return load.quarantined_lines(spark, target)
+
+
+def csv_load_audit(spark, tables_dir):
+    return ingest.csv_load_audit(csv_lines(spark, tables_dir))
+
+
+def csv_reject_reasons(spark, tables_dir):
+    return ingest.csv_reject_reasons(csv_lines(spark, tables_dir))
+
+
+def late_arrival_profile(spark, tables_dir):
+    return ingest.late_arrival_profile(csv_lines(spark, tables_dir))
+
+
+def merge_sales_corrections(spark, tables_dir):
+    """Merge the export lines into a versioned copy of the sales table; return the merged rows."""
+    table = job_folder(spark, "merge_sales_corrections", fresh=True)
+    return load.merge_into_table(spark, table, csv_lines(spark, tables_dir), initial=raw_sales(spark, tables_dir))
+
+
+def incremental_monthly_sales(spark, tables_dir):
+    root = job_folder(spark, "incremental_monthly_sales", fresh=True)
+    return export.incremental_monthly_sales(
+        spark, raw_sales(spark, tables_dir), csv_lines(spark, tables_dir), f"{root}/monthly_sales", f"{root}/sales"
+    )
+
+
+def refresh_reports_after_merge(spark, tables_dir):
+    root = job_folder(spark, "refresh_reports_after_merge", fresh=True)
+    return export.refresh_reports_after_merge(
+        raw_sales(spark, tables_dir), csv_lines(spark, tables_dir), f"{root}/sales", f"{root}/reports"
+    )
+
+
+# --- SQL views, stored tables and exports ----------------------------------------------------------
+
+
+def register_views(spark, tables_dir):
+    return catalog.register_views(raw_sales(spark, tables_dir))
+
+
+def kpi_readback(spark, tables_dir):
+    catalog.create_views(raw_sales(spark, tables_dir))
+    return catalog.kpi_readback(spark)
+
+
+def store_clean_sales(spark, tables_dir):
+    root = job_folder(spark, "store_clean_sales")
+    return export.store_clean_sales(raw_sales(spark, tables_dir), f"{root}/clean_sales")
+
+
+def export_reports(spark, tables_dir):
+    root = job_folder(spark, "export_reports")
+    return export.export_reports(raw_sales(spark, tables_dir), f"{root}/reports")
+
+
+# --- approximate answers ---------------------------------------------------------------------------
+
+
+def approx_unique_customers_monthly(spark, tables_dir):
+    return approx.approx_unique_customers_monthly(clean_no_age(spark, tables_dir))
+
+
+def approx_order_value_quantiles(spark, tables_dir):
+    return approx.approx_order_value_quantiles(clean_no_age(spark, tables_dir))
