@@ -121,3 +121,17 @@ def test_incremental_report_equals_recompute(spark, scratch_dir):
     merged = ingest.merge_sales_corrections(stored, ingest.accepted_with_arrival(lines))
     expected = reports.monthly_sales(cleaning.clean_without_ages(merged))
     assert sorted(map(repr, got.select(*expected.columns).collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_stream_batch_replay_adds_nothing(spark, scratch_dir):
+    from tillroll.streaming.sales_stream import SalesStream
+
+    stream = SalesStream(f"{scratch_dir}/landing", f"{scratch_dir}/state", ("monthly_revenue",))
+    batch = _lines(spark)
+    stream.process(batch, 0)
+    stream.process(batch, 0)  # a replay of a finished batch
+    stream.process(batch, 1)  # the same files delivered again in a later batch
+    loaded = stream.loaded_sales(spark)
+    assert loaded.count() == ingest.ingest_sales_csv(batch).count() == 3
+    revenue = stream.report(spark, "monthly_revenue").agg(F.sum("revenue")).first()[0]
+    assert revenue == D("35.00")

@@ -61,16 +61,19 @@ def _report_frames(clean: DataFrame, as_of) -> dict[str, DataFrame]:
 
 
 def export_reports(raw: DataFrame, out_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    """Write each of the 16 reports to its own folder under `out_dir`, replacing the previous
-    snapshot, and return the rows written per report."""
+    """Write each of the 16 reports to its own folder under `out_dir` and return the rows written.
+
+    Every report folder holds versions; each run adds a new committed version, which becomes the
+    current snapshot (`versioned.read_current`) and supersedes the previous one without deleting it.
+    """
     spark = raw.sparkSession
     out = out_dir.rstrip("/")
-    cleaning.clean_sales(raw).write.mode("overwrite").parquet(f"{out}/clean_sales")
-    clean = spark.read.parquet(f"{out}/clean_sales")
-    frames = _report_frames(clean, as_of)
-    for name, df in frames.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
-    counts = [(name, spark.read.parquet(f"{out}/{name}").count()) for name in REPORT_NAMES]
+    clean_path = versioned.write_version(cleaning.clean_sales(raw), f"{out}/clean_sales")
+    clean = spark.read.parquet(clean_path)
+    paths = {"clean_sales": clean_path}
+    for name, df in _report_frames(clean, as_of).items():
+        paths[name] = versioned.write_version(df, f"{out}/{name}")
+    counts = [(name, spark.read.parquet(paths[name]).count()) for name in REPORT_NAMES]
     schema = T.StructType([T.StructField("report", T.StringType()), T.StructField("rows", T.LongType())])
     return spark.createDataFrame(counts, schema)
 

@@ -1,80 +1,64 @@
 """Batch loads of register CSV exports and merges into the stored sales table.
 
-A load classifies the counted lines of files not loaded before and writes them once, partitioned
-by load and status: the `status=accepted` partition is the typed sales rows, `status=rejected`
-the quarantine operators inspect. A registry of loaded deliveries is written last. The load id is
-derived from the set of new deliveries, so a load retried after a failure writes the same
-partitions again (dynamic partition overwrite) instead of adding duplicates, and a load that
-finished is skipped because its files are in the registry.
+A load classifies the counted lines of export files not loaded before and writes them once, with a
+`status` column: accepted rows are the typed sales, rejected rows the quarantine operators inspect.
+Each load writes into a folder of its own; a registry entry naming that folder is written last and is
+what commits the load. Readers read committed loads only, so a load that failed part-way is ignored
+and simply done again by the next run, and a load that finished is skipped because its files are in
+the registry. Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.ingest import accepted_with_arrival, counted_lines, merge_sales_corrections, parse_lines
-from tillroll.schema import SALES_COLUMNS
+from tillroll.schema import CSV_LINES_SCHEMA, SALES_COLUMNS
 from tillroll.sources import versioned
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    hpath, fs = versioned._fs(spark, path)
-    return fs.exists(hpath)
-
-
-def loaded_deliveries(spark: SparkSession, registry_dir: str) -> DataFrame | None:
-    return spark.read.parquet(registry_dir) if _exists(spark, registry_dir) else None
+def _registry(spark: SparkSession, target_dir: str) -> DataFrame | None:
+    path = f"{target_dir}/registry"
+    return spark.read.parquet(path) if versioned.exists(spark, path) else None
 
 
 def load_sales_csv(lines: DataFrame, target_dir: str) -> str | None:
-    """Load new export files from `lines` into `target_dir`; return the load id, None if nothing new.
-
-    Layout under `target_dir`: `lines/load_id=…/status=…` (classified lines) and `registry`.
-    """
+    """Load new export files from `lines` into `target_dir`; return the load folder, None if nothing new."""
     spark = lines.sparkSession
-    registry_dir = f"{target_dir}/registry"
-    registry = loaded_deliveries(spark, registry_dir)
+    registry = _registry(spark, target_dir)
     fresh = lines if registry is None else lines.join(
         registry.select("file_name").distinct(), "file_name", "left_anti"
     )
     deliveries = fresh.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
-    signature = deliveries.agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("file_name", "arrived_at") % 1_000_000_007).alias("h")
-    ).first()
-    if not signature["n"]:
+    if deliveries.isEmpty():
         return None
-    load_id = f"{signature['n']}-{signature['h']}"
+    load = f"load-{uuid.uuid4().hex[:16]}"
     parsed = parse_lines(counted_lines(fresh)).where(F.col("status").isin("accepted", "rejected"))
-    (
-        parsed.withColumn("load_id", F.lit(load_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_id", "status")
-        .parquet(f"{target_dir}/lines")
-    )
-    (
-        deliveries.withColumn("load_id", F.lit(load_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_id")
-        .parquet(registry_dir)
-    )
-    return load_id
+    parsed.write.mode("errorifexists").parquet(f"{target_dir}/lines/{load}")
+    deliveries.withColumn("load", F.lit(load)).write.mode("append").parquet(f"{target_dir}/registry")
+    return load
+
+
+def _committed_lines(spark: SparkSession, target_dir: str) -> DataFrame:
+    registry = _registry(spark, target_dir)
+    if registry is None:
+        return parse_lines(counted_lines(spark.createDataFrame([], CSV_LINES_SCHEMA)))
+    loads = sorted(r["load"] for r in registry.select("load").distinct().collect())  # one per load run
+    return spark.read.parquet(*[f"{target_dir}/lines/{name}" for name in loads])
 
 
 def loaded_sales(spark: SparkSession, target_dir: str) -> DataFrame:
     """Accepted typed rows of every committed load (keyed by file_name and line_no)."""
-    rows = spark.read.parquet(f"{target_dir}/lines").where(F.col("status") == "accepted")
-    committed = spark.read.parquet(f"{target_dir}/registry").select("load_id").distinct()
-    return rows.join(F.broadcast(committed), "load_id", "left_semi").select(
-        "file_name", "line_no", "arrived_at", *SALES_COLUMNS
-    )
+    rows = _committed_lines(spark, target_dir)
+    return rows.where(F.col("status") == "accepted").select("file_name", "line_no", "arrived_at", *SALES_COLUMNS)
 
 
 def quarantined_lines(spark: SparkSession, target_dir: str) -> DataFrame:
-    rows = spark.read.parquet(f"{target_dir}/lines").where(F.col("status") == "rejected")
-    return rows.select("file_name", "line_no", "line", "reason")
+    rows = _committed_lines(spark, target_dir)
+    return rows.where(F.col("status") == "rejected").select("file_name", "line_no", "line", "reason")
 
 
 def merge_into_table(

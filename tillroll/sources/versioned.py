@@ -56,3 +56,45 @@ def write_version(df: DataFrame, root: str, partition_by: list[str] | None = Non
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def write_marker(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small marker file holding `text`; False if it already exists (never replaced)."""
+    hpath, fs = _fs(spark, path)
+    if fs.exists(hpath):
+        return False
+    out = fs.create(hpath, False)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    return True
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    hpath, fs = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    reader = spark.sparkContext._jvm.java.io.BufferedReader(
+        spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+    )
+    text = reader.readLine()
+    reader.close()
+    return text
+
+
+def list_markers(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Marker name to text for every marker file in a folder."""
+    hpath, fs = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return {}
+    out = {}
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isFile() and not name.startswith(("_", ".")):
+            out[name] = read_marker(spark, f"{folder.rstrip('/')}/{name}")
+    return out

@@ -10,11 +10,11 @@ order. One streaming query reads them and, per micro-batch (`foreachBatch`):
    `status=accepted` rows are the loaded sales, `status=rejected` the quarantine;
 4. folds the batch into the state tables of the requested reports.
 
-Every write of batch `b` goes to partitions or versions named after `b`, and every read of state
-takes only what batches before `b` wrote. A batch that is replayed after a failure (Structured
-Streaming replays the same batch id with the same files) therefore rewrites the same outputs,
-and the checkpoint makes a restart continue where the last committed batch ended: no row is lost
-or counted twice.
+Every output of batch `b` goes to folders of its own (named after `b` and a fresh attempt id), and
+a marker file `commits/b` naming the attempt is written last. Readers use committed attempts only.
+A batch that Structured Streaming replays after a failure finds its marker and does nothing if it
+had finished, or writes a new attempt if it had not; the checkpoint makes a restart continue after
+the last committed batch. No row is lost or counted twice, and nothing is overwritten or deleted.
 
 Report states hold additive partials at the finest grain a report needs (for instance one row per
 category and customer), so exact distinct counts and global quintiles are recomputed from the
@@ -24,10 +24,10 @@ whole state, never summed over batches.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions import measures as M
@@ -43,39 +43,6 @@ def _batch_name(batch_id: int) -> str:
     return f"{batch_id:012d}"
 
 
-def _read_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Rows of a batch-partitioned table written by earlier batches, or None."""
-    hpath, fs = versioned._fs(spark, path)
-    if not fs.exists(hpath):
-        return None
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:  # the folder holds no data files yet
-        return None
-    return df.where(F.col("batch") < F.lit(_batch_name(batch_id)))
-
-
-def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    cols = ["batch", *(partition_by or [])]
-    (
-        df.withColumn("batch", F.lit(_batch_name(batch_id)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*cols)
-        .parquet(path)
-    )
-
-
-def _state_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    """The newest state version written by a batch before `batch_id`."""
-    versions = [v for v in versioned.committed_versions(spark, root) if v.rsplit("=", 1)[1] < _batch_name(batch_id)]
-    return spark.read.parquet(versions[-1]) if versions else None
-
-
-def _write_state(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/v={_batch_name(batch_id)}")
-
-
 # --- state per report ----------------------------------------------------------------------------
 
 _GRAINS = {
@@ -211,21 +178,36 @@ class SalesStream:
         self.state_dir = state_dir.rstrip("/")
         self.reports = tuple(reports)
 
-    @property
-    def lines_dir(self) -> str:
-        return f"{self.state_dir}/lines"
+    # --- committed outputs -----------------------------------------------------------------
+
+    def _commits(self, spark: SparkSession) -> dict[str, str]:
+        """Batch name to committed attempt folder name."""
+        return versioned.list_markers(spark, f"{self.state_dir}/commits")
+
+    def _attempts(self, spark: SparkSession, kind: str, before: int | None = None) -> list[str]:
+        commits = self._commits(spark)
+        names = sorted(b for b in commits if before is None or b < _batch_name(before))
+        paths = [f"{self.state_dir}/{kind}/{commits[b]}" for b in names]
+        return [p for p in paths if versioned.exists(spark, p)]
 
-    @property
-    def registry_dir(self) -> str:
-        return f"{self.state_dir}/registry"
+    def _read(self, spark: SparkSession, kind: str, before: int | None = None) -> DataFrame | None:
+        paths = self._attempts(spark, kind, before)
+        return spark.read.parquet(*paths) if paths else None
 
-    def state_root(self, report: str) -> str:
-        return f"{self.state_dir}/state/{report}"
+    def _state(self, spark: SparkSession, report: str, before: int | None = None) -> DataFrame | None:
+        paths = self._attempts(spark, f"state/{report}", before)
+        return spark.read.parquet(paths[-1]) if paths else None
+
+    # --- the batch step --------------------------------------------------------------------
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        marker = f"{self.state_dir}/commits/{_batch_name(batch_id)}"
+        if versioned.read_marker(spark, marker) is not None:
+            return  # this batch finished before a restart; its outputs are committed
+        attempt = f"b{_batch_name(batch_id)}-{uuid.uuid4().hex[:8]}"
         batch = batch.select([F.col(f.name).cast(f.dataType) for f in CSV_LINES_SCHEMA.fields])
-        registry = _read_before(spark, self.registry_dir, batch_id)
+        registry = self._read(spark, "registry", batch_id)
         firsts = batch.groupBy("file_name").agg(F.min("arrived_at").alias("_batch_first"))
         if registry is not None:
             known = registry.groupBy("file_name").agg(F.min("arrived_at").alias("_known"))
@@ -240,24 +222,26 @@ class SalesStream:
             .groupBy("file_name", "line_no")
             .agg(F.min("arrived_at").alias("arrived_at"), F.min("line").alias("line"))
         )
-        seen = _read_before(spark, self.lines_dir, batch_id)
-        if seen is not None:
-            keys = seen.select("file_name", "line_no")
+        seen = self._read(spark, "lines", batch_id)
+        if seen is not None and registry is not None:
+            # Only files that continue an earlier delivery can repeat an already counted line.
+            continuing = firsts.join(registry.select("file_name").distinct(), "file_name", "left_semi")
+            keys = seen.select("file_name", "line_no").join(continuing, "file_name", "left_semi")
             counted = counted.join(keys, ["file_name", "line_no"], "left_anti")
-        parsed = parse_lines(counted)
-        _write_batch(parsed, self.lines_dir, batch_id, ["status"])
-        _write_batch(firsts.select("file_name", F.col("_first").alias("arrived_at")), self.registry_dir, batch_id)
-        if not self.reports:
-            return
-        written = _read_before(spark, self.lines_dir, batch_id + 1)
-        if written is None:
-            return
-        written = written.where((F.col("batch") == _batch_name(batch_id)) & (F.col("status") == "accepted"))
-        # Raw ages are kept in the state; missing ages are imputed from the whole state when read.
-        clean_rows = cleaning.clean_without_ages(written.select(*SALES_COLUMNS))
-        for report in self.reports:
-            old = _state_before(spark, self.state_root(report), batch_id)
-            _write_state(_merge(old, _partials(clean_rows, report), report), self.state_root(report), batch_id)
+        lines_path = f"{self.state_dir}/lines/{attempt}"
+        parse_lines(counted).write.mode("errorifexists").parquet(lines_path)
+        firsts.select("file_name", F.col("_first").alias("arrived_at")).write.mode("errorifexists").parquet(
+            f"{self.state_dir}/registry/{attempt}"
+        )
+        if self.reports:
+            written = spark.read.parquet(lines_path).where(F.col("status") == "accepted")
+            # Raw ages are kept in the state; missing ages are imputed from the whole state when read.
+            clean_rows = cleaning.clean_without_ages(written.select(*SALES_COLUMNS))
+            for report in self.reports:
+                old = self._state(spark, report, batch_id)
+                merged = _merge(old, _partials(clean_rows, report), report)
+                merged.write.mode("errorifexists").parquet(f"{self.state_dir}/state/{report}/{attempt}")
+        versioned.write_marker(spark, marker, attempt)
 
     # --- running -------------------------------------------------------------------------
 
@@ -282,16 +266,22 @@ class SalesStream:
 
     # --- results -------------------------------------------------------------------------
 
+    def _lines(self, spark: SparkSession) -> DataFrame:
+        rows = self._read(spark, "lines")
+        if rows is None:
+            return parse_lines(spark.createDataFrame([], CSV_LINES_SCHEMA))
+        return rows
+
     def loaded_sales(self, spark: SparkSession) -> DataFrame:
-        rows = spark.read.parquet(self.lines_dir).where(F.col("status") == "accepted")
+        rows = self._lines(spark).where(F.col("status") == "accepted")
         return rows.select("file_name", "line_no", *SALES_COLUMNS)
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        rows = spark.read.parquet(self.lines_dir).where(F.col("status") == "rejected")
+        rows = self._lines(spark).where(F.col("status") == "rejected")
         return rows.select("file_name", "line_no", "line", "reason")
 
     def report(self, spark: SparkSession, report: str, as_of=customers.DEFAULT_AS_OF) -> DataFrame:
-        state = versioned.read_current(spark, self.state_root(report))
+        state = self._state(spark, report)
         if state is None:
             raise RuntimeError(f"no state for {report} yet")
         return report_from_state(state, report, as_of)
