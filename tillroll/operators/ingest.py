@@ -2,7 +2,8 @@
 
 Only the earliest delivery of each export file counts, and a line number counts once within it.
 Line 1 of a file is its header. Lines are split and validated with JVM-side string functions
-(regular expressions and safe casts), so parsing stays inside whole-stage code generation.
+(regular expressions and safe casts) on fixed field positions, so parsing stays inside
+whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -56,17 +57,21 @@ def _unquoted_or_null(x: Column) -> Column:
     return F.nullif(F.when(x.rlike(r'^".*"$'), inner).otherwise(x), F.lit(""))
 
 
-def _fails(value: Column, kind: Column) -> Column:
+def _fails(value: Column, kind: str) -> Column:
     """True when a non-empty field does not parse as its kind (spaces around numbers allowed)."""
     t = F.trim(value)
-    parses = (
-        F.when(kind == "bigint", t.rlike(INTEGER) & t.try_cast("bigint").isNotNull())
-        .when(kind == "int", t.rlike(INTEGER) & t.try_cast("int").isNotNull())
-        .when(kind == "money", t.rlike(MONEY) & t.try_cast("decimal(18,2)").isNotNull())
-        .when(kind == "date", value.rlike(DATE) & value.try_cast("date").isNotNull())
-        .when(kind == "time", value.rlike(TIME))
-        .otherwise(F.lit(True))
-    )
+    if kind == "bigint":
+        parses = t.rlike(INTEGER) & t.try_cast("bigint").isNotNull()
+    elif kind == "int":
+        parses = t.rlike(INTEGER) & t.try_cast("int").isNotNull()
+    elif kind == "money":
+        parses = t.rlike(MONEY) & t.try_cast("decimal(18,2)").isNotNull()
+    elif kind == "date":
+        parses = value.rlike(DATE) & value.try_cast("date").isNotNull()
+    elif kind == "time":
+        parses = value.rlike(TIME)
+    else:
+        return F.lit(False)
     return value.isNotNull() & ~parses
 
 
@@ -80,29 +85,39 @@ def _typed(value: Column, kind: str) -> Column:
     return value
 
 
+def split_fields(text: Column) -> Column:
+    """The fields of a CSV line: split on commas outside double quotes.
+
+    A line without a double quote is split on every comma, which is what the quote-aware
+    pattern does there too; only lines holding quotes pay for the pattern, which looks ahead
+    to the end of the line at each comma.
+    """
+    return F.when(F.instr(text, '"') > 0, F.split(text, FIELD_SEPARATOR, -1)).otherwise(
+        F.split(text, ",", -1)
+    )
+
+
 def parse_lines(counted: DataFrame) -> DataFrame:
     """Classify each counted line and type its fields.
 
     Adds `status` ('header', 'blank', 'accepted' or 'rejected'), `reason` for rejected lines
     ('field_count' or 'bad_<column>' for the first field, in header order, that does not parse)
-    and the 11 typed sales columns (NULL unless accepted). Fields are cleaned and checked with
-    array functions, so each line is split once and every field is checked by one expression.
+    and the 11 typed sales columns (NULL unless accepted). Each line is split once; the 11
+    fields are then cleaned and checked by one expression each, all inside generated code.
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    raw = F.split(text, FIELD_SEPARATOR, -1)
-    kinds = F.array(*[F.lit(_KIND[n]) for n in SALES_COLUMNS])
-    names = F.array(*[F.lit(f"bad_{n}") for n in SALES_COLUMNS])
     stage = counted.select(
-        "file_name", "line_no", "arrived_at", "line", text.alias("_text"), raw.alias("_raw")
-    ).select(
-        "file_name", "line_no", "arrived_at", "line", "_text",
-        F.size("_raw").alias("_n"),
-        F.transform("_raw", _unquoted_or_null).alias("_vals"),
+        "file_name", "line_no", "arrived_at", "line", text.alias("_text"), split_fields(text).alias("_raw")
     )
-    first_bad = F.array_position(F.zip_with("_vals", kinds, _fails), True)
-    reason = F.when(F.col("_n") != 11, F.lit("field_count")).when(
-        first_bad > 0, F.element_at(names, first_bad.cast("int"))
+    # Fields past the end of a short line are NULL; such lines are rejected on their field count.
+    vals = [_unquoted_or_null(F.get(F.col("_raw"), i)).alias(f"_v{i}") for i in range(len(SALES_COLUMNS))]
+    stage = stage.select(
+        "file_name", "line_no", "arrived_at", "line", "_text", F.size("_raw").alias("_n"), *vals
     )
+    first_bad = F.coalesce(
+        *[F.when(_fails(F.col(f"_v{i}"), _KIND[n]), F.lit(f"bad_{n}")) for i, n in enumerate(SALES_COLUMNS)]
+    )
+    reason = F.when(F.col("_n") != len(SALES_COLUMNS), F.lit("field_count")).otherwise(first_bad)
     status = (
         F.when(F.col("line_no") == 1, F.lit("header"))
         .when(F.col("_text") == "", F.lit("blank"))
@@ -111,18 +126,18 @@ def parse_lines(counted: DataFrame) -> DataFrame:
     )
     stage = stage.select("*", status.alias("status"), reason.alias("_reason"))
     accepted = F.col("status") == "accepted"
-    return stage.select(
-        "file_name",
-        "line_no",
-        "arrived_at",
-        "line",
-        "status",
+    parsed = F.struct(
+        F.col("status"),
         F.when(F.col("status") == "rejected", F.col("_reason")).alias("reason"),
         *[
-            F.when(accepted, _typed(F.col("_vals")[i], _KIND[f.name])).cast(f.dataType).alias(f.name)
+            F.when(accepted, _typed(F.col(f"_v{i}"), _KIND[f.name])).cast(f.dataType).alias(f.name)
             for i, f in enumerate(SALES_SCHEMA.fields)
         ],
     )
+    # The result leaves as the single row of a generator: a filter on its columns (say, on the
+    # status) then stays above the parse instead of being rewritten into a copy of it, so every
+    # line is split and checked once.
+    return stage.select("file_name", "line_no", "arrived_at", "line", F.inline(F.array(parsed)))
 
 
 def accepted_with_arrival(lines: DataFrame) -> DataFrame:

@@ -88,7 +88,8 @@ def refresh_reports_after_merge(
     job twice on the same input writes the same table and the same reports.
     """
     spark = stored.sparkSession
-    merged = merge_sales_corrections(stored.select(*SALES_COLUMNS), accepted_with_arrival(lines))
+    incoming = versioned.stage_batch(accepted_with_arrival(lines), table_root)
+    merged = merge_sales_corrections(stored.select(*SALES_COLUMNS), incoming)
     path = versioned.write_version(merged, table_root)
     return export_reports(spark.read.parquet(path), out_dir, as_of)
 
@@ -115,7 +116,7 @@ def incremental_monthly_sales(
     if report is None:
         report_path = versioned.write_version(reports.monthly_sales(cleaning.clean_without_ages(stored)), report_root)
         report = spark.read.parquet(report_path)
-    incoming = accepted_with_arrival(lines)
+    incoming = versioned.stage_batch(accepted_with_arrival(lines), table_root)
     merged = merge_sales_corrections(stored.select(*SALES_COLUMNS), incoming)
     table_path = versioned.write_version(merged, table_root)
     merged = spark.read.parquet(table_path)

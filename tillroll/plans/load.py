@@ -68,13 +68,14 @@ def merge_into_table(
 
     The current version (or `initial` when the table has none yet) is read, corrected rows are
     upserted by sale number, and the result is written as a new version; a failed write leaves
-    the previous version current.
+    the previous version current. The parsed incoming rows are staged once beside the versions.
     """
     current = versioned.read_current(spark, table_root)
     if current is None:
         if initial is None:
             raise ValueError(f"no committed version under {table_root}")
         current = initial
-    merged = merge_sales_corrections(current.select(*SALES_COLUMNS), accepted_with_arrival(lines))
+    incoming = versioned.stage_batch(accepted_with_arrival(lines), table_root)
+    merged = merge_sales_corrections(current.select(*SALES_COLUMNS), incoming)
     path = versioned.write_version(merged, table_root)
     return spark.read.parquet(path)

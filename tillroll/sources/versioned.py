@@ -58,6 +58,18 @@ def write_version(df: DataFrame, root: str, partition_by: list[str] | None = Non
     return path
 
 
+def stage_batch(df: DataFrame, root: str) -> DataFrame:
+    """Write one incoming batch under the table's `incoming` folder and return it read back.
+
+    A batch that several steps read (a merge reads its incoming rows three times) is computed
+    once, and the staged copy records what each version was built from.
+    """
+    name = f"{_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    path = f"{root.rstrip('/')}/incoming/{name}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     hpath, fs = _fs(spark, path)
     return bool(fs.exists(hpath))
