@@ -8,7 +8,7 @@ whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import measures as M
@@ -39,15 +39,20 @@ _KIND = {
 def counted_lines(lines: DataFrame) -> DataFrame:
     """The lines that count: the earliest delivery of each file, each line number once.
 
-    One shuffle by file name serves both the delivery choice (a window per file) and the
-    de-duplication of repeated line numbers (a grouping that the file partitioning satisfies).
+    Nothing is shuffled by file name alone, so one very large export file never lands in a
+    single task: the first arrival per file is pre-aggregated map-side (one row per file), the
+    lines of that delivery are kept by a semi join on (file, arrival) that adaptive execution
+    broadcasts when the file table is small and splits when a file is skewed, and repeats are
+    removed by a grouping on (file, line number), which spreads a large file over many tasks.
     """
-    first = F.min("arrived_at").over(Window.partitionBy("file_name"))
-    return (
-        lines.select("file_name", "line_no", "arrived_at", "line", first.alias("_first"))
-        .where(F.col("arrived_at") == F.col("_first"))
-        .groupBy("file_name", "line_no")
-        .agg(F.min("arrived_at").alias("arrived_at"), F.min("line").alias("line"))
+    firsts = lines.groupBy(F.col("file_name").alias("_file")).agg(F.min("arrived_at").alias("_first"))
+    first_delivery = lines.join(
+        firsts,
+        (lines["file_name"] == firsts["_file"]) & (lines["arrived_at"] == firsts["_first"]),
+        "left_semi",
+    )
+    return first_delivery.groupBy("file_name", "line_no").agg(
+        F.min("arrived_at").alias("arrived_at"), F.min("line").alias("line")
     )
 
 

@@ -216,9 +216,10 @@ class SalesStream:
             )
         else:
             firsts = firsts.select("file_name", F.col("_batch_first").alias("_first"))
+        # Keyed on (file, arrival) rather than the file alone, so a large file is not one task.
+        on_first = (batch["file_name"] == firsts["file_name"]) & (batch["arrived_at"] == firsts["_first"])
         counted = (
-            batch.join(firsts, "file_name")
-            .where(F.col("arrived_at") == F.col("_first"))
+            batch.join(firsts, on_first, "left_semi")
             .groupBy("file_name", "line_no")
             .agg(F.min("arrived_at").alias("arrived_at"), F.min("line").alias("line"))
         )
