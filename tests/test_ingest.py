@@ -135,3 +135,37 @@ def test_stream_batch_replay_adds_nothing(spark, scratch_dir):
     assert loaded.count() == ingest.ingest_sales_csv(batch).count() == 3
     revenue = stream.report(spark, "monthly_revenue").agg(F.sum("revenue")).first()[0]
     assert revenue == D("35.00")
+
+
+def _counted_brute_force(rows):
+    """Earliest delivery per file, each line number once (least line text among its copies)."""
+    first = {}
+    for r in rows:
+        if r["file_name"] not in first or r["arrived_at"] < first[r["file_name"]]:
+            first[r["file_name"]] = r["arrived_at"]
+    kept = {}
+    for r in rows:
+        if r["arrived_at"] == first[r["file_name"]]:
+            key = (r["file_name"], r["line_no"])
+            if key not in kept or r["line"] < kept[key]:
+                kept[key] = r["line"]
+    return sorted((f, n, first[f], line) for (f, n), line in kept.items())
+
+
+def test_counted_lines_brute_force_on_tables(spark):
+    for scale in ("odd", "sf0.01"):
+        lines = jobs.csv_lines(spark, data_dir(scale))
+        got = ingest.counted_lines(lines).select("file_name", "line_no", "arrived_at", "line")
+        expected = _counted_brute_force(lines.collect())
+        assert sorted(tuple(r) for r in got.collect()) == expected, scale
+
+
+def test_counted_lines_spread_one_large_file(spark):
+    # Made-up lines: one file holds most of the rows, with a redelivery and repeated line numbers.
+    rows = [("big.csv", n, T1, f"line {n % 7}") for n in range(1, 3001)]
+    rows += [("big.csv", n, T1, f"copy {n}") for n in range(1, 3001, 10)]
+    rows += [("big.csv", n, T2, "later") for n in range(1, 4001, 3)]
+    rows += [("small.csv", 1, T2, HEADER), ("small.csv", 2, T2, "x")]
+    lines = spark.createDataFrame(rows, CSV_LINES_SCHEMA).repartition(8)
+    got = ingest.counted_lines(lines).select("file_name", "line_no", "arrived_at", "line")
+    assert sorted(tuple(r) for r in got.collect()) == _counted_brute_force(lines.collect())
