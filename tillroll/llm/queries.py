@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm import (
-    byte_bpe, decontamination, personal_data, quality_classifier, quality_rules, simhash, token_files,
+    byte_bpe, decontamination, personal_data, quality_classifier, quality_rules, repeated_passages, simhash,
+    token_files,
 )
 
 
@@ -25,6 +26,11 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontamination.contamination_report(decontamination.find_passages(documents, benchmark))
 
 
+def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document loses when passages of earlier documents are removed."""
+    return repeated_passages.repeat_report(repeated_passages.remove_repeats(_table(spark, tables_dir, "documents")))
+
+
 def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule statistics and verdict of each document."""
     documents, labels = (_table(spark, tables_dir, name) for name in ("documents", "labels"))
