@@ -168,6 +168,8 @@ def near_duplicates(
     distinct = marked.groupBy("fingerprint").agg(F.min(id_col).cast("long").alias("node")).where("node is not null")
     found = components(fingerprint_links(distinct, radius))
     classes = distinct.join(found, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    # Read back from files, the classes are shuffled anew, so that Spark can split a fingerprint with very many copies.
+    classes = stored(classes, "fingerprint-classes")
     return marked.join(classes, "fingerprint", "left").select(
         id_col, "fingerprint", F.when(F.col(id_col).isNotNull(), F.col("component_id")).alias("component_id")
     )
