@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.sampling import smallest_hashes
+
 MAX_POSITIVES = 10_000
 MAX_UNLABELLED = 20_000
 STEPS = 400
@@ -108,9 +110,9 @@ def fit_quality_classifier(
     marks = labels.where(F.col(label_col).isNotNull() & ~held_out(id_col)).select(F.col(id_col).alias("_id"), label_col)
     prior = marks.agg(F.avg((F.col(label_col) == 1).cast("double"))).first()[0]
     ids = docs.where(~held_out(id_col)).select(F.col(id_col).alias("_id"))
-    first = lambda rows, n: rows.orderBy(F.xxhash64("_id"), "_id").limit(n)
-    chosen = first(marks.where(F.col(label_col) == 1).select("_id").distinct(), max_positives).withColumn("_positive", F.lit(True))
-    chosen = chosen.unionByName(first(ids, max_unlabelled).withColumn("_positive", F.lit(False)))
+    trusted = marks.where(F.col(label_col) == 1).select("_id").distinct()
+    chosen = smallest_hashes(trusted, "_id", max_positives).withColumn("_positive", F.lit(True))
+    chosen = chosen.unionByName(smallest_hashes(ids, "_id", max_unlabelled).withColumn("_positive", F.lit(False)))
 
     @F.arrow_udf("array<float>")
     def measure(texts: pa.Array) -> pa.Array:

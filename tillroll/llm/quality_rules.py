@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tillroll.llm.sampling import smallest_hashes
 from tillroll.llm.storage import stored
 
 MIN_WORDS = 10
@@ -194,7 +195,7 @@ def fit_quality_model(
     stats = docs.select(F.col(id_col).alias("_id"), rule_statistics(text_col).alias("stats"))
     marks = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(label_col).alias("label"))
     labelled = stored(stats.join(marks, "_id").where(~base_failed("stats")), "labelled-statistics")
-    sample = labelled.orderBy(F.xxhash64("_id"), "_id").limit(max_fit_rows).select("stats.*").collect()
+    sample = smallest_hashes(labelled, "_id", max_fit_rows).select("stats.*").collect()
     forest = IsolationForest.fit(features(np.array(sample, np.int64).reshape(-1, len(COUNTS))))
     bins = (
         labelled.groupBy(F.floor(_score(docs, forest)("stats") * SCORE_BINS).cast("int").alias("bin"))
