@@ -32,7 +32,8 @@ END_ID = 0
 NO_ID = -(1 << 63)
 SKIPPABLE_INDEX, SKIPPABLE_TABLE, SEEKABLE_MAGIC = 0x184D2A5D, 0x184D2A5E, 0x8F92EAB1
 CHECKSUMS = 0x80
-MAX_CACHED = 300_000
+MAX_CACHED = 500_000
+TEXTS_AT_ONCE = 256
 
 # Where this matches, a pre-token may reach over a space; such texts are encoded in one go.
 _SPACES = re.compile(r"\s (?:\s|\Z)")
@@ -41,31 +42,57 @@ _SPACES = re.compile(r"\s (?:\s|\Z)")
 class WordTokenizer:
     """The tokenizer with a cache of the ids of space-separated words.
 
-    A byte-level BPE never joins a space to what stands before it, so words can be encoded one by one.
+    A byte-level BPE never joins a space to what stands before it, so words can be encoded apart. New words are
+    encoded in one string, and its ids are told apart by the number of bytes that each id stands for.
     """
 
     def __init__(self, path: str | None):
         self.tokenizer = Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
-
-    def ids(self, text: str) -> bytes:
-        """Ids of a whole text as little-endian unsigned 32-bit integers."""
-        if _SPACES.search(text):
-            return self._encode([text])[0]
-        first, *words = text.split(" ")
-        words = [" " + word for word in words]
-        if first:
-            words.insert(0, first)
-        if missing := list(set(words).difference(self.known)):
-            if len(self.known) + len(missing) > MAX_CACHED:
-                self.known.clear()
-                missing = list(set(words))
-            self.known.update(zip(missing, self._encode(missing)))
-        return b"".join(map(self.known.__getitem__, words))
+        # The vocabulary writes every byte as one character.
+        names = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.n_bytes = np.array([len(name or "") for name in names])
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with an empty cache: `ids[edges[n] : edges[n + 1]]` belong to the word with number n."""
+        self.numbers: dict[str, int] = {}
+        self.ids, self.edges = np.empty(0, "<u4"), np.zeros(1, np.int64)
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: set[str]) -> None:
+        """Add words, given without the space in front of them, to the cache."""
+        # White space at the rim of a word could run into its neighbours.
+        loose = [w for w in words if not w or w[0].isspace() or w[-1].isspace()]
+        close = list(words.difference(loose))
+        apart = self._encode([" " + w for w in loose])
+        joined = self._encode(["".join([" " + w for w in close])])[0]
+        ends = np.cumsum([len(w.encode()) + 1 for w in close], dtype=np.int64)
+        ends = np.searchsorted(np.cumsum(self.n_bytes[joined]), ends) + 1
+        sizes = np.concatenate([np.diff(ends, prepend=0), np.array(list(map(len, apart)), np.int64)])
+        self.numbers.update(zip([*close, *loose], range(len(self.numbers), len(self.numbers) + len(sizes))))
+        self.ids = np.concatenate([self.ids, joined, *apart])
+        self.edges = np.concatenate([self.edges, self.edges[-1] + np.cumsum(sizes)])
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of whole texts as little-endian unsigned 32-bit integers."""
+        whole = [_SPACES.search(text) is not None for text in texts]
+        cut = [[text] if w else text.split(" ") for text, w in zip(texts, whole)]
+        heads = self._encode([words[0] for words in cut])
+        tails = [words[1:] for words in cut]
+        if len(self.numbers) > MAX_CACHED:
+            self._forget()
+        if new := set().union(*tails).difference(self.numbers):
+            self._learn(new)
+        return [head.tobytes() + self._look_up(tail) for head, tail in zip(heads, tails)]
+
+    def _look_up(self, words: list[str]) -> bytes:
+        numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        starts = self.edges[numbers]
+        sizes = self.edges[numbers + 1] - starts
+        places = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        return self.ids[places].tobytes()
 
 
 @lru_cache(maxsize=2)
@@ -148,11 +175,12 @@ def write_token_files(
         writer, encoder, tokens = None, load_tokenizer(tokenizer), 0
         ending = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for first in range(0, len(batch), TEXTS_AT_ONCE):
+                doc_ids, texts = (column.to_pylist() for column in batch.slice(first, TEXTS_AT_ONCE).columns)
                 writer = writer or TokenFileWriter(folder, f"tokens-{uuid.uuid4().hex}.zst")
-                ids = encoder.ids(text.as_py() or "") + ending
-                writer.add(doc_id, ids)
-                tokens += len(ids) // 4
+                for doc_id, ids in zip(doc_ids, encoder.encode([text or "" for text in texts])):
+                    writer.add(doc_id, ids + ending)
+                    tokens += len(ids) // 4 + 1
         if writer:
             writer.close()
             row = {"file": [writer.name], "first_id": [writer.ids[0]], "n_docs": [len(writer.ids)], "n_tokens": [tokens]}
