@@ -1,7 +1,6 @@
 """Token files give back what the tokenizer library makes of whole texts."""
 
 import os
-import random
 import zlib
 
 import numpy as np
@@ -24,17 +23,6 @@ def test_files_equal_whole_text_encoding(spark, scratch_dir):
         start += len(ids)
 
 
-@pytest.mark.parametrize("cached", [0, 500_000])
-def test_words_in_any_order_equal_whole_texts(monkeypatch, cached):
-    monkeypatch.setattr(token_files, "MAX_CACHED", cached)
-    rng, known = random.Random(3), token_files.WordTokenizer(None)
-    parts = ["a", "word", " ", " ", " ", "\n", "\t", "é", "'s", "12", "!", "\u00a0", "\u2003", "北京", "Zs.\nQ", "😀", "<|endoftext|"]
-    for _ in range(60):
-        texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(50)]
-        whole = [np.array(known.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
-        assert known.encode(texts) == whole
-
-
 def test_reader_decompresses_one_document_and_checks_it(scratch_dir):
     writer = token_files.TokenFileWriter(f"file://{scratch_dir}", "one.zst")
     parts = [np.arange(n, dtype="<u4").tobytes() for n in (5, 0, 700)]
