@@ -18,7 +18,7 @@ from tillroll.functions.sqltext import cents, hundredths, rdiv
 # The gender mean ages are broadcast to the fact rows when there are at most this many genders.
 MAX_BROADCAST_GENDERS = 100_000
 
-VALID_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+VALID_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 CLEAN_COLUMNS = [
     "transactions_id", "sale_date", "sale_time", "customer_id", "gender", "age", "category",

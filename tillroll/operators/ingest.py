@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from tillroll.functions import measures as M
 from tillroll.schema import SALES_COLUMNS, SALES_SCHEMA
 
-# A comma outside double quotes: followed by an even number of quotes up to the end of the line.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-INTEGER = r"^[+-]?[0-9]+$"
-MONEY = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+# A field and the comma before it: wrapped in double quotes up to the next comma or the end, or plain.
+FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
+# These end in \z, since $ also matches before a final line break.
+INTEGER = r"^[+-]?[0-9]+\z"
+MONEY = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 _KIND = {
     "transactions_id": "bigint",
@@ -59,7 +60,7 @@ def counted_lines(lines: DataFrame) -> DataFrame:
 def _unquoted_or_null(x: Column) -> Column:
     """A field without its surrounding double quotes (doubled quotes inside become one); NULL if empty."""
     inner = F.regexp_replace(x.substr(F.lit(2), F.length(x) - 2), '""', '"')
-    return F.nullif(F.when(x.rlike(r'^".*"$'), inner).otherwise(x), F.lit(""))
+    return F.nullif(F.when(x.rlike(r'(?s)^".*"\z'), inner).otherwise(x), F.lit(""))
 
 
 def _fails(value: Column, kind: str) -> Column:
@@ -91,15 +92,15 @@ def _typed(value: Column, kind: str) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """The fields of a CSV line: split on commas outside double quotes.
+    """The fields of a CSV line: split on commas outside fields wrapped in double quotes.
 
-    A line without a double quote is split on every comma, which is what the quote-aware
-    pattern does there too; only lines holding quotes pay for the pattern, which looks ahead
-    to the end of the line at each comma.
+    A quote inside an unwrapped field is an ordinary character. A line without a double quote is
+    split on every comma, which is what the quote-aware pattern does there too; only lines holding
+    quotes pay for the pattern.
     """
-    return F.when(F.instr(text, '"') > 0, F.split(text, FIELD_SEPARATOR, -1)).otherwise(
-        F.split(text, ",", -1)
-    )
+    return F.when(
+        F.instr(text, '"') > 0, F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD), 1)
+    ).otherwise(F.split(text, ",", -1))
 
 
 def parse_lines(counted: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def parse_lines(counted: DataFrame) -> DataFrame:
     and the 11 typed sales columns (NULL unless accepted). Each line is split once; the 11
     fields are then cleaned and checked by one expression each, all inside generated code.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     stage = counted.select(
         "file_name", "line_no", "arrived_at", "line", text.alias("_text"), split_fields(text).alias("_raw")
     )
