@@ -137,6 +137,35 @@ def test_stream_batch_replay_adds_nothing(spark, scratch_dir):
     assert revenue == D("35.00")
 
 
+def test_quotes_and_carriage_returns(spark):
+    # Made-up lines: a stray quote, a wrapped field at either end, two carriage returns, one inside a field.
+    good = "1,2023-01-01,10:00:00,7,{},30,Beauty,1,5.00,1.00,{}"
+    texts = [
+        good.format('TV 5" screen', "5.00"), good.format('"a,b"', "5.00"), good.format('"a ""b"", c"', '"5.00"'),
+        good.format("x", "5.00\r"), good.format("x", "5.00\r\r"), good.format("x", "5.00").replace(":00,7", ":00\r,7"),
+        ',,,,"' + "long, " * 20_000 + '",,,,,,5.00', good.format("x", "5.00") + "\n",
+    ]
+    lines = spark.createDataFrame([("f.csv", i + 2, T1, t) for i, t in enumerate(texts)], CSV_LINES_SCHEMA)
+    rows = {r["line_no"] - 2: r for r in ingest.parse_lines(lines).collect()}
+    assert [rows[i]["reason"] for i in range(8)] == [None] * 4 + ["bad_total_sale", "bad_sale_time", None, "bad_total_sale"]
+    assert [rows[i]["gender"] for i in range(4)] == ['TV 5" screen', "a,b", 'a "b", c', "x"]
+    assert rows[6]["gender"] == "long, " * 20_000
+
+
+def test_late_arrivals(spark):
+    found = [tuple(r) for r in ingest.late_arrival_profile(_lines(spark)).collect()]
+    assert found == [(1, 2, D("26.00")), (27, 1, D("9.00"))]
+
+
+def test_nightly_refresh_quarantines_rejected_lines(spark, scratch_dir):
+    stored = spark.createDataFrame([], SALES_SCHEMA)
+    for _ in range(2):
+        written = export.refresh_reports_after_merge(stored, _lines(spark), f"{scratch_dir}/sales", f"{scratch_dir}/out")
+        assert {r["report"]: r["rows"] for r in written.collect()}["clean_sales"] == 2
+        rejected = spark.read.parquet(f"{scratch_dir}/sales_quarantine/current")
+        assert rejected.count() == ingest.quarantine_bad_csv_lines(_lines(spark)).count() > 0
+
+
 def _counted_brute_force(rows):
     """Earliest delivery per file, each line number once (least line text among its copies)."""
     first = {}

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tillroll.functions import measures as M
 from tillroll.operators import cleaning, customers, reports
 from tillroll.operators.customers import DEFAULT_AS_OF
-from tillroll.operators.ingest import accepted_with_arrival, merge_sales_corrections
+from tillroll.operators.ingest import accepted_with_arrival, counted_lines, merge_sales_corrections, parse_lines
 from tillroll.schema import SALES_COLUMNS
 from tillroll.sources import versioned
 
@@ -28,8 +28,8 @@ REPORT_NAMES = [
 
 
 def store_clean_sales(raw: DataFrame, table_root: str) -> DataFrame:
-    """Write the clean rows as a new version partitioned by year_month; return rows and revenue
-    per month, read back from the written files."""
+    """Replace the stored clean rows, partitioned by year_month; return rows and revenue per month,
+    read back from the written files."""
     spark = raw.sparkSession
     path = versioned.write_version(cleaning.clean_sales(raw), table_root, partition_by=["year_month"])
     written = spark.read.parquet(path)
@@ -63,8 +63,7 @@ def _report_frames(clean: DataFrame, as_of) -> dict[str, DataFrame]:
 def export_reports(raw: DataFrame, out_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Write each of the 16 reports to its own folder under `out_dir` and return the rows written.
 
-    Every report folder holds versions; each run adds a new committed version, which becomes the
-    current snapshot (`versioned.read_current`) and supersedes the previous one without deleting it.
+    A report's snapshot is in `<report>/current`; the next run takes its place when its own is complete.
     """
     spark = raw.sparkSession
     out = out_dir.rstrip("/")
@@ -81,14 +80,17 @@ def export_reports(raw: DataFrame, out_dir: str, as_of: dt.date | str = DEFAULT_
 def refresh_reports_after_merge(
     stored: DataFrame, lines: DataFrame, table_root: str, out_dir: str, as_of=DEFAULT_AS_OF
 ) -> DataFrame:
-    """Nightly job: merge the delivered CSV sales into the versioned sales table, then export
-    every report from the merged rows.
+    """Nightly job: merge the delivered CSV sales into the stored sales table, then export every
+    report from the merged rows. Rejected lines replace those in the table's `_quarantine` neighbour.
 
     The merge always starts from `stored` (the table before tonight's deliveries), so running the
     job twice on the same input writes the same table and the same reports.
     """
     spark = stored.sparkSession
-    incoming = versioned.stage_batch(accepted_with_arrival(lines), table_root)
+    parsed = versioned.stage_batch(parse_lines(counted_lines(lines)), table_root)
+    rejected = parsed.where(F.col("status") == "rejected").select("file_name", "line_no", "line", "reason")
+    versioned.write_version(rejected, f"{table_root}_quarantine")
+    incoming = parsed.where(F.col("status") == "accepted").select("file_name", "line_no", "arrived_at", *SALES_COLUMNS)
     merged = merge_sales_corrections(stored.select(*SALES_COLUMNS), incoming)
     path = versioned.write_version(merged, table_root)
     return export_reports(spark.read.parquet(path), out_dir, as_of)

@@ -52,10 +52,13 @@ def conform_sales(df: DataFrame) -> DataFrame:
 def scan_sales(spark: SparkSession, path: str) -> DataFrame:
     """Read the stored sales table (Parquet) with its fixed 11-column schema.
 
-    The schema comes from the file footers and is checked before any row is read; a renamed
-    column or an incompatible type raises instead of reading as NULL.
+    The schema is merged from the footers of all files and checked before any row is read: a column of
+    another name or an incompatible type in any file raises instead of reading as NULL.
     """
-    return conform_sales(spark.read.parquet(path))
+    stored = spark.read.option("mergeSchema", True).parquet(path)
+    if unknown := sorted(set(stored.columns).difference(SALES_SCHEMA.names)):
+        raise SchemaMismatch(f"unknown columns {', '.join(unknown)}")
+    return conform_sales(stored)
 
 
 def read_sales_csv(spark: SparkSession, path: str, mode: str = "FAILFAST") -> DataFrame:

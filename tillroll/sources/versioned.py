@@ -1,8 +1,8 @@
-"""Tables replaced as a whole: each write goes to a new version folder.
+"""Tables replaced as a whole, with one current copy.
 
-A version counts once Spark's job commit has written its `_SUCCESS` marker; readers take the
-newest committed version. A failed write leaves no marker, so readers keep the previous version
-and the old files stay untouched. Nothing is deleted.
+A table's rows are in its folder `current`, which other tools read as plain Parquet. A write goes to a hidden
+folder first and takes the place of the current copy when it is complete, so a failed write leaves the old copy as
+it was. Replaced copies move to the hidden folder `_old`, where operators can remove them; nothing is deleted here.
 """
 
 from __future__ import annotations
@@ -12,8 +12,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_PREFIX = "v="
-
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -21,51 +19,46 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    """Committed version folders of a table, oldest first."""
-    hpath, fs = _fs(spark, root)
-    if not fs.exists(hpath):
-        return []
-    jvm = spark.sparkContext._jvm
-    names = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                names.append(name)
-    return [f"{root.rstrip('/')}/{n}" for n in sorted(names)]
+def _new_name() -> str:
+    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    versions = committed_versions(spark, root)
-    return versions[-1] if versions else None
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    hpath, fs = _fs(spark, target)
+    fs.mkdirs(hpath.getParent())
+    if not fs.rename(_fs(spark, source)[0], hpath):
+        raise OSError(f"cannot move {source} to {target}")
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest committed version of a table, or None if it has none."""
-    path = current_version(spark, root)
-    return spark.read.parquet(path) if path else None
+    """The current copy of a table, or None if it has none."""
+    root = root.rstrip("/")
+    if exists(spark, f"{root}/current"):
+        return spark.read.parquet(f"{root}/current")
+    # A writer that stopped between its two moves has left the last copy among the replaced ones.
+    hpath, fs = _fs(spark, f"{root}/_old")
+    names = sorted(s.getPath().getName() for s in fs.listStatus(hpath)) if fs.exists(hpath) else []
+    return spark.read.parquet(f"{root}/_old/{names[-1]}") if names else None
 
 
 def write_version(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
-    """Write `df` as the table's new version and return its folder."""
-    name = f"{_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    path = f"{root.rstrip('/')}/{name}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+    """Write `df` as the table's current copy and return its folder."""
+    root, name = root.rstrip("/"), _new_name()
+    df.write.mode("errorifexists").partitionBy(*partition_by or []).parquet(f"{root}/_new/{name}")
+    current = f"{root}/current"
+    if exists(spark := df.sparkSession, current):
+        _move(spark, current, f"{root}/_old/{name}")
+    _move(spark, f"{root}/_new/{name}", current)
+    return current
 
 
 def stage_batch(df: DataFrame, root: str) -> DataFrame:
-    """Write one incoming batch under the table's `incoming` folder and return it read back.
+    """Write one incoming batch under the table's hidden folder `_incoming` and return it read back.
 
     A batch that several steps read (a merge reads its incoming rows three times) is computed
     once, and the staged copy records what each version was built from.
     """
-    name = f"{_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    path = f"{root.rstrip('/')}/incoming/{name}"
+    path = f"{root.rstrip('/')}/_incoming/{_new_name()}"
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -99,8 +92,8 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
     return text
 
 
-def list_markers(spark: SparkSession, folder: str) -> dict[str, str]:
-    """Marker name to text for every marker file in a folder."""
+def list_markers(spark: SparkSession, folder: str, known: dict[str, str]) -> dict[str, str]:
+    """Marker name to text for every marker file in a folder; those in `known` are not opened again."""
     hpath, fs = _fs(spark, folder)
     if not fs.exists(hpath):
         return {}
@@ -108,5 +101,5 @@ def list_markers(spark: SparkSession, folder: str) -> dict[str, str]:
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         if status.isFile() and not name.startswith(("_", ".")):
-            out[name] = read_marker(spark, f"{folder.rstrip('/')}/{name}")
+            out[name] = known.get(name) or read_marker(spark, f"{folder.rstrip('/')}/{name}")
     return out

@@ -6,7 +6,7 @@ order. One streaming query reads them and, per micro-batch (`foreachBatch`):
 1. keeps only the first delivery of each export file, using a registry of deliveries already
    loaded, so a file delivered again later adds nothing, across restarts too;
 2. counts each (file, line number) once, also when copies fall in different batches;
-3. parses and validates the lines and writes them, partitioned by batch and status: the
+3. parses and validates the lines and writes them, in a folder per batch: the
    `status=accepted` rows are the loaded sales, `status=rejected` the quarantine;
 4. folds the batch into the state tables of the requested reports.
 
@@ -177,12 +177,14 @@ class SalesStream:
         self.landing_dir = landing_dir
         self.state_dir = state_dir.rstrip("/")
         self.reports = tuple(reports)
+        self._known: dict[str, str] = {}
 
     # --- committed outputs -----------------------------------------------------------------
 
     def _commits(self, spark: SparkSession) -> dict[str, str]:
         """Batch name to committed attempt folder name."""
-        return versioned.list_markers(spark, f"{self.state_dir}/commits")
+        self._known = versioned.list_markers(spark, f"{self.state_dir}/commits", self._known)
+        return self._known
 
     def _attempts(self, spark: SparkSession, kind: str, before: int | None = None) -> list[str]:
         commits = self._commits(spark)
