@@ -185,37 +185,40 @@ def seasonality_index(clean: DataFrame) -> DataFrame:
 
 
 def monthly_revenue_forecast(clean: DataFrame, horizon: int = 12) -> DataFrame:
-    """Forecast monthly revenue for the `horizon` months after the data.
+    """Forecast monthly revenue for the `horizon` months after the last complete month.
 
-    Model: a least-squares linear trend over the month index, fitted with Spark aggregates
-    over the monthly totals (gaps filled with 0), times a calendar-month seasonal factor (the
-    mean ratio of actual revenue to trend for that month of the year, 1 where undefined).
+    A first or last month with sales on less than half of its days is incomplete and left out; gaps between
+    the others count as 0. The trend's slope is the mean change against the same month a year earlier, so that
+    seasonal peaks don't pass for growth; level and seasonal factors (mean ratio of revenue to trend per month
+    of the year) come from the last whole years. With less than a year of data there is no slope, and months of
+    the year without data have factor 1.
     """
-    per = _dated(clean).groupBy(
-        (F.col("year") * 12 + F.col("month_num") - 1).cast("bigint").alias("_i")
-    ).agg(F.sum("total_sale").cast("double").alias("_y"))
-    bounds = per.agg(F.min("_i").alias("lo"), F.max("_i").alias("hi"))
-    periods = bounds.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("_i"))
-    hist = periods.join(per, "_i", "left").select("_i", F.coalesce("_y", F.lit(0.0)).alias("_y"))
+    days = _dated(clean).groupBy("sale_date").agg(F.sum("total_sale").cast("double").alias("_y"))
+    index = F.year("sale_date") * 12 + F.month("sale_date") - 1
+    per = days.groupBy(index.cast("bigint").alias("_i")).agg(
+        F.sum("_y").alias("_y"), (F.count("*") * 2 >= F.dayofmonth(F.last_day(F.min("sale_date")))).alias("_whole")
+    )
+    edge = lambda f: F.coalesce(f(F.when(F.col("_whole"), F.col("_i"))), f("_i"))
+    periods = per.agg(edge(F.min).alias("lo"), edge(F.max).alias("hi")).where("lo IS NOT NULL")
+    hist = periods.select(F.explode(F.sequence("lo", "hi")).alias("_i")).join(per, "_i", "left")
+    hist = hist.select("_i", F.coalesce("_y", F.lit(0.0)).alias("_y"))
+    # One row per month: small enough for windows over all of them.
     everything = Window.partitionBy()
-    fitted = hist.select(
-        "*",
-        F.avg("_i").over(everything).alias("mx"),
-        F.avg("_y").over(everything).alias("my"),
-        F.covar_pop("_i", "_y").over(everything).alias("cxy"),
-        F.var_pop("_i").over(everything).alias("vx"),
-        F.max("_i").over(everything).alias("last"),
+    hist = hist.select(
+        "*", (F.col("_y") - F.lag("_y", 12).over(Window.orderBy("_i"))).alias("_change"),
+        F.max("_i").over(everything).alias("last"), F.count("*").over(everything).alias("_n"),
     )
-    slope = F.when(F.col("vx") > 0, F.col("cxy") / F.col("vx")).otherwise(F.lit(0.0))
-    fitted = fitted.select("*", slope.alias("b"), (F.col("my") - slope * F.col("mx")).alias("a"))
+    hist = hist.select("*", F.coalesce(F.avg("_change").over(everything) / 12, F.lit(0.0)).alias("b"))
+    used = F.when(F.col("_n") < 12, F.col("_n")).otherwise(F.col("_n") - F.col("_n") % 12)
+    fitted = hist.where(F.col("_i") > F.col("last") - used)
+    fitted = fitted.select("*", F.avg(F.col("_y") - F.col("b") * F.col("_i")).over(everything).alias("a"))
     trend = F.col("a") + F.col("b") * F.col("_i")
     seasonal = (
         fitted.select((F.col("_i") % 12).alias("_moy"), F.when(trend > 0, F.col("_y") / trend).alias("_ratio"))
         .groupBy("_moy")
         .agg(F.avg("_ratio").alias("_factor"))
     )
-    fit = fitted.where(F.col("_i") == F.col("last")).select("a", "b", "last")
-    future = fit.select(
+    future = fitted.where(F.col("_i") == F.col("last")).select(
         "a", "b", F.explode(F.sequence(F.col("last") + 1, F.col("last") + horizon)).alias("_i")
     )
     out = future.join(seasonal, (F.col("_i") % 12) == F.col("_moy"), "left")
