@@ -1,10 +1,9 @@
 """Daily revenue from the export-line stream with a lateness allowance.
 
-Event time is the sale date. The watermark trails the newest sale date seen by the allowance;
-a line whose sale date is older than the watermark arrives too late and is dropped, and a day is
-emitted once (append mode) when the watermark passes its end. Repeated copies of a line are
-removed with `dropDuplicatesWithinWatermark`, whose state is bounded by the same watermark, so
-state never grows with the history of the stream.
+Whether a line is late is decided by its own dates: it counts if it arrived on its sale date or within the
+allowance after it. The result therefore doesn't depend on how the lines were grouped into files or batches, as
+long as files are read in order of arrival. The watermark only says when a day can be closed and its state
+dropped: it trails the newest sale date by one day more than the allowance, which no line in time can miss.
 """
 
 from __future__ import annotations
@@ -18,14 +17,18 @@ from tillroll.operators.ingest import parse_lines
 from tillroll.schema import CSV_LINES_SCHEMA
 
 
-def daily_revenue_with_cutoff(lines: DataFrame, allowance: str = "3 days") -> DataFrame:
-    """Streaming (or batch) DataFrame of closed days: day, revenue, transactions, lines."""
-    parsed = parse_lines(lines).where(F.col("status") == "accepted")
-    timed = parsed.where(F.col("sale_date").isNotNull() & F.col("total_sale").isNotNull()).select(
+def daily_revenue_with_cutoff(lines: DataFrame, allowance_days: int = 3) -> DataFrame:
+    """Streaming (or batch) DataFrame of closed days: day, revenue, transactions, lines.
+
+    Lines without a sale date or amount, and those dated after their arrival, don't count.
+    """
+    lag = F.datediff(F.to_date("arrived_at"), F.col("sale_date"))
+    counts = (F.col("status") == "accepted") & F.col("total_sale").isNotNull() & lag.between(0, allowance_days)
+    timed = parse_lines(lines).where(counts).select(
         "file_name", "line_no", "total_sale", "transactions_id",
         F.col("sale_date").cast("timestamp").alias("event_time"),
     )
-    deduped = timed.withWatermark("event_time", allowance).dropDuplicatesWithinWatermark(
+    deduped = timed.withWatermark("event_time", f"{allowance_days + 1} days").dropDuplicatesWithinWatermark(
         ["file_name", "line_no"]
     )
     return deduped.groupBy(F.window("event_time", "1 day")).agg(
@@ -37,7 +40,7 @@ def daily_revenue_with_cutoff(lines: DataFrame, allowance: str = "3 days") -> Da
 
 def start_daily_cutoff(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-    allowance: str = "3 days", files_per_batch: int = 1,
+    allowance_days: int = 3, files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Append each closed day to Parquet files under `out_dir`; stops when the landed files are read."""
     source = (
@@ -46,7 +49,7 @@ def start_daily_cutoff(
         .parquet(landing_dir)
     )
     return (
-        daily_revenue_with_cutoff(source, allowance)
+        daily_revenue_with_cutoff(source, allowance_days)
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", out_dir)
