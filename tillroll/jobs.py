@@ -5,15 +5,23 @@ job's result DataFrame. Jobs that write use the session's shared checkpoint fold
 
 from __future__ import annotations
 
+import datetime as dt
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import approx, cleaning, customers, ingest, periods, reports, segments, slices
+from tillroll.operators import (
+    approx, baskets, cleaning, customers, ingest, periods, reports, segments, sharing, slices,
+)
 from tillroll.plans import catalog, export, load
 from tillroll.schema import CSV_LINES_SCHEMA, SLICES_SCHEMA
 from tillroll.session import job_folder
 from tillroll.sources.sales import scan_sales as _scan
 
 
+QUARTER_STARTS = [dt.date(2022 + i // 4, i % 4 * 3 + 1, 1) for i in range(1, 9)]
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -51,6 +59,19 @@ def sales_bands(spark, tables_dir):
     return cleaning.sales_bands(raw_sales(spark, tables_dir))
 
 
+def standardized_sales(spark, tables_dir):
+    return sharing.standardized_sales(raw_sales(spark, tables_dir))
+
+
+def anonymized_sales(spark, tables_dir, secret=None):
+    """Sales for outsiders. Without a `secret`, tokens can't be matched with those of any other run."""
+    return sharing.anonymized_sales(raw_sales(spark, tables_dir), secret or secrets.token_hex(32))
+
+
+def category_basket_pairs(spark, tables_dir):
+    return baskets.category_basket_pairs(clean_no_age(spark, tables_dir))
+
+
 def null_profile(spark, tables_dir):
     return cleaning.null_profile(raw_sales(spark, tables_dir))
 
@@ -191,6 +212,10 @@ def segment_counts(spark, tables_dir):
     return segments.segment_counts(_segments_no_age(spark, tables_dir))
 
 
+def segment_transitions(spark, tables_dir, as_of_dates=QUARTER_STARTS):
+    return segments.segment_transitions(clean_no_age(spark, tables_dir), as_of_dates)
+
+
 def segment_revenue_share(spark, tables_dir):
     return segments.segment_revenue_share(_segments_no_age(spark, tables_dir))
 
@@ -309,6 +334,10 @@ def csv_load_audit(spark, tables_dir):
     return ingest.csv_load_audit(csv_lines(spark, tables_dir))
 
 
+def register_daily_health(spark, tables_dir):
+    return ingest.register_daily_health(csv_load_audit(spark, tables_dir))
+
+
 def csv_reject_reasons(spark, tables_dir):
     return ingest.csv_reject_reasons(csv_lines(spark, tables_dir))
 

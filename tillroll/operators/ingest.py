@@ -22,6 +22,8 @@ MONEY = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
+EXPORT_NAME = r"(?s)^pos_export/([0-9]{4})/([0-9]{2})/([0-9]{2})/(reg[0-9]{2})_.*\.csv\z"
+
 _KIND = {
     "transactions_id": "bigint",
     "customer_id": "bigint",
@@ -103,6 +105,12 @@ def split_fields(text: Column) -> Column:
     ).otherwise(F.split(text, ",", -1))
 
 
+def is_header(line: Column) -> Column:
+    """True for a line that names the sales table's columns in order, a byte-order mark in front allowed."""
+    text = F.regexp_replace(line, r"^\x{FEFF}|\r\z", "")
+    return F.transform(split_fields(text), _unquoted_or_null) == F.array(*map(F.lit, SALES_COLUMNS))
+
+
 def parse_lines(counted: DataFrame) -> DataFrame:
     """Classify each counted line and type its fields.
 
@@ -203,6 +211,26 @@ def csv_load_audit(lines: DataFrame) -> DataFrame:
     )
 
 
+def register_daily_health(audit: DataFrame) -> DataFrame:
+    """Per register and export day: files, lines, share rejected and the latest arrival, from `csv_load_audit`.
+
+    Register and day come from names like `pos_export/2023/05/01/reg07_x.csv`; other files form one NULL group.
+    """
+    part = lambda i: F.regexp_extract("file_name", EXPORT_NAME, i)
+    date = F.concat_ws("-", part(1), part(2), part(3)).try_cast("date")
+    files = audit.select("*", date.alias("export_date"), F.when(date.isNotNull(), part(4)).alias("register"))
+    arrived = F.col("first_arrived_at")
+    days = F.datediff(F.to_date(arrived), F.col("export_date")).cast("bigint")
+    lag = days * 1440 + F.hour(arrived) * 60 + F.minute(arrived)
+    checked = F.sum("accepted_lines") + F.sum("rejected_lines")
+    return files.groupBy("register", "export_date").agg(
+        F.count("*").alias("files"),
+        *[F.sum(c).alias(c) for c in ("lines_delivered", "accepted_lines", "rejected_lines")],
+        M.percent(F.sum("rejected_lines"), checked).alias("rejected_pct"),
+        F.max(lag).alias("arrival_lag_minutes"),
+    )
+
+
 def late_arrival_profile(lines: DataFrame) -> DataFrame:
     """Accepted lines and revenue by days between the sale and the arrival of its file."""
     parsed = parse_lines(counted_lines(lines))

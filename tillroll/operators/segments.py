@@ -6,12 +6,15 @@ join moves at most one row per (customer, gender, group) rather than every sale.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import measures as M
 from tillroll.operators.cleaning import with_clean
-from tillroll.operators.customers import _AS_OF_SQL, CUSTOMER_KEY, _segments_cte
+from tillroll.operators.customers import _AS_OF_SQL, CUSTOMER_KEY, _segments_cte, segments_from_clean
 from tillroll.operators.reports import REV_SQL, TXN_SQL
 
 
@@ -43,6 +46,31 @@ def segment_revenue_share(segments: DataFrame) -> DataFrame:
     ).orderBy(F.col("revenue").desc_nulls_last())
 
 
+def segment_transitions(clean: DataFrame, as_of_dates: list[dt.date], recency: str = "as_written") -> DataFrame:
+    """Customers per move from one segment to another between neighbouring dates.
+
+    Segments of a date are computed over the sales up to it. Customers without a sale by the earlier date
+    come from segment NULL.
+    """
+    dates = sorted(set(as_of_dates))
+    if len(dates) < 2:
+        raise ValueError("at least two dates are needed")
+
+    def at(day: dt.date) -> DataFrame:
+        found = segments_from_clean(clean.where(F.col("sale_date") <= F.lit(day)), day, recency)
+        return found.select(*CUSTOMER_KEY, "customer_segment")
+
+    moves, before = [], at(dates[0])
+    for first, second in zip(dates, dates[1:]):
+        after = at(second)
+        both = after.join(before, _null_safe_on(after, before, CUSTOMER_KEY), "left")
+        pair = [before["customer_segment"].alias("from_segment"), after["customer_segment"].alias("to_segment")]
+        counted = both.select(*pair).groupBy("from_segment", "to_segment").agg(F.count("*").alias("customers"))
+        moves.append(counted.select(F.lit(first).alias("from_as_of"), F.lit(second).alias("to_as_of"), "*"))
+        before = after
+    return reduce(DataFrame.unionByName, moves)
+
+
 def rfm_cell_counts(segments: DataFrame) -> DataFrame:
     """Customer rows and revenue per (r, f, m) score cell, with its code and segment."""
     return (

@@ -1,8 +1,8 @@
 """Batch loads of register CSV exports and merges into the stored sales table.
 
-A load classifies the counted lines of export files not loaded before and writes them once, with a
-`status` column: accepted rows are the typed sales, rejected rows the quarantine operators inspect.
-Each load writes into a folder of its own; a registry entry naming that folder is written last and is
+A load classifies the counted lines of export files not loaded before. Accepted rows are appended to the table
+`sales`, rejected lines to the table `quarantine`, which operators inspect.
+Each load writes into folders of its own; a registry entry naming that folder is written last and is
 what commits the load. Readers read committed loads only, so a load that failed part-way is ignored
 and simply done again by the next run, and a load that finished is skipped because its files are in
 the registry. Nothing is overwritten or deleted.
@@ -15,9 +15,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.ingest import accepted_with_arrival, counted_lines, merge_sales_corrections, parse_lines
+from tillroll.operators.ingest import (
+    accepted_with_arrival, counted_lines, is_header, merge_sales_corrections, parse_lines, quarantine_bad_csv_lines,
+)
 from tillroll.schema import CSV_LINES_SCHEMA, SALES_COLUMNS
-from tillroll.sources import versioned
+from tillroll.sources import csv_files, versioned
 
 
 def _registry(spark: SparkSession, target_dir: str) -> DataFrame | None:
@@ -25,40 +27,68 @@ def _registry(spark: SparkSession, target_dir: str) -> DataFrame | None:
     return spark.read.parquet(path) if versioned.exists(spark, path) else None
 
 
+def _write_load(parsed: DataFrame, files: DataFrame, target_dir: str) -> str:
+    """Write accepted rows and rejected lines to their tables, then the registry entry that commits both."""
+    load = f"load-{uuid.uuid4().hex[:16]}"
+    parsed = versioned.stage_batch(parsed, target_dir)
+    accepted, rejected = (parsed.where(F.col("status") == status) for status in ("accepted", "rejected"))
+    accepted.select("file_name", "line_no", "arrived_at", *SALES_COLUMNS).write.parquet(f"{target_dir}/sales/{load}")
+    rejected.select("file_name", "line_no", "line", "reason").write.parquet(f"{target_dir}/quarantine/{load}")
+    files.withColumn("load", F.lit(load)).write.mode("append").parquet(f"{target_dir}/registry")
+    return load
+
+
 def load_sales_csv(lines: DataFrame, target_dir: str) -> str | None:
-    """Load new export files from `lines` into `target_dir`; return the load folder, None if nothing new."""
-    spark = lines.sparkSession
-    registry = _registry(spark, target_dir)
+    """Load new export files from `lines` into `target_dir`; return the load's name, None if nothing new."""
+    registry = _registry(lines.sparkSession, target_dir)
     fresh = lines if registry is None else lines.join(
         registry.select("file_name").distinct(), "file_name", "left_anti"
     )
     deliveries = fresh.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
     if deliveries.isEmpty():
         return None
-    load = f"load-{uuid.uuid4().hex[:16]}"
-    parsed = parse_lines(counted_lines(fresh)).where(F.col("status").isin("accepted", "rejected"))
-    parsed.write.mode("errorifexists").parquet(f"{target_dir}/lines/{load}")
-    deliveries.withColumn("load", F.lit(load)).write.mode("append").parquet(f"{target_dir}/registry")
-    return load
+    return _write_load(parse_lines(counted_lines(fresh)), deliveries, target_dir)
 
 
-def _committed_lines(spark: SparkSession, target_dir: str) -> DataFrame:
+def import_sales_files(spark: SparkSession, folder: str, target_dir: str) -> str | None:
+    """Load the CSV files below `folder` that `target_dir` doesn't hold yet; return the load's name or None.
+
+    A file whose first line isn't the header of the sales table goes to the quarantine as a whole, with the
+    reason `bad_header`. The other lines are checked like delivered lines.
+    """
+    lines = csv_files.numbered_lines(spark, folder, f"{target_dir}/_read")
+    registry = _registry(spark, target_dir)
+    if registry is not None:
+        lines = lines.join(registry.select("file_name").distinct(), "file_name", "left_anti")
+    if lines.isEmpty():
+        return None
+    headers = lines.where("line_no = 1").select("file_name", is_header(F.col("line")).alias("_proper"))
+    parsed = parse_lines(lines).join(headers, "file_name")
+    blank = F.when(F.col("status") == "blank", "blank")
+    parsed = parsed.withColumn("reason", F.when(F.col("_proper"), F.col("reason")).otherwise("bad_header"))
+    parsed = parsed.withColumn("status", F.when(F.col("_proper"), F.col("status")).otherwise(F.coalesce(blank, F.lit("rejected"))))
+    files = lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
+    return _write_load(parsed.drop("_proper"), files, target_dir)
+
+
+def _committed(spark: SparkSession, target_dir: str, table: str) -> DataFrame | None:
     registry = _registry(spark, target_dir)
     if registry is None:
-        return parse_lines(counted_lines(spark.createDataFrame([], CSV_LINES_SCHEMA)))
+        return None
     loads = sorted(r["load"] for r in registry.select("load").distinct().collect())  # one per load run
-    return spark.read.parquet(*[f"{target_dir}/lines/{name}" for name in loads])
+    return spark.read.parquet(*[f"{target_dir}/{table}/{name}" for name in loads])
 
 
 def loaded_sales(spark: SparkSession, target_dir: str) -> DataFrame:
     """Accepted typed rows of every committed load (keyed by file_name and line_no)."""
-    rows = _committed_lines(spark, target_dir)
-    return rows.where(F.col("status") == "accepted").select("file_name", "line_no", "arrived_at", *SALES_COLUMNS)
+    rows = _committed(spark, target_dir, "sales")
+    return accepted_with_arrival(spark.createDataFrame([], CSV_LINES_SCHEMA)) if rows is None else rows
 
 
 def quarantined_lines(spark: SparkSession, target_dir: str) -> DataFrame:
-    rows = _committed_lines(spark, target_dir)
-    return rows.where(F.col("status") == "rejected").select("file_name", "line_no", "line", "reason")
+    """Rejected lines of every committed load, with the reason."""
+    rows = _committed(spark, target_dir, "quarantine")
+    return quarantine_bad_csv_lines(spark.createDataFrame([], CSV_LINES_SCHEMA)) if rows is None else rows
 
 
 def merge_into_table(
