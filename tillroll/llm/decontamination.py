@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.storage import stored
+
 WINDOW_WORDS = 10
 BLOCK_WINDOWS = 200_000
 
@@ -122,20 +124,19 @@ def find_passages(
 
     A window is `window` consecutive words of an item, or the whole item if it has fewer. Null and empty
     texts have no words; items without an id still mark words but are not listed. A column named
-    `passages` is replaced. A benchmark beyond `block_windows` is applied block after block.
+    `passages` is replaced. A benchmark beyond `block_windows` is applied block after block, with the documents
+    written in between, so that no task holds more than one block.
     """
-    blocks = _blocks(benchmark, item_col, item_text_col, block_windows)
-    found = [_scanner(docs.sparkSession, WindowSet(items, window))(F.col(text_col)) for items in blocks]
-    if len(found) == 1:
-        return docs.withColumn("passages", found[0])
-    return docs.withColumn("_blocks", F.array(*found)).withColumn(
-        "passages",
-        F.struct(
-            F.col("_blocks")[0]["n_words"].alias("n_words"),
-            F.array_sort(F.array_distinct(F.flatten(F.col("_blocks.hit_words")))).alias("hit_words"),
-            F.array_sort(F.array_distinct(F.flatten(F.col("_blocks.items")))).alias("items"),
-        ),
-    ).drop("_blocks")
+    found = None
+    for items in _blocks(benchmark, item_col, item_text_col, block_windows):
+        new = _scanner(docs.sparkSession, WindowSet(items, window))(F.col(text_col))
+        if found is None:
+            found = docs.withColumn("passages", new)
+            continue
+        both = lambda name: F.array_sort(F.array_union(f"passages.{name}", f"_new.{name}")).alias(name)
+        merged = F.struct("passages.n_words", both("hit_words"), both("items"))
+        found = stored(found, "passages").withColumn("_new", new).withColumn("passages", merged).drop("_new")
+    return found
 
 
 def contamination_report(found: DataFrame, id_col: str = "doc_id") -> DataFrame:
