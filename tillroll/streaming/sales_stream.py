@@ -6,9 +6,10 @@ order. One streaming query reads them and, per micro-batch (`foreachBatch`):
 1. keeps only the first delivery of each export file, using a registry of deliveries already
    loaded, so a file delivered again later adds nothing, across restarts too;
 2. counts each (file, line number) once, also when copies fall in different batches;
-3. parses and validates the lines and writes them, in a folder per batch: the
-   `status=accepted` rows are the loaded sales, `status=rejected` the quarantine;
-4. folds the batch into the state tables of the requested reports.
+3. parses and validates the lines and appends accepted rows to the table `sales` and rejected lines to
+   `quarantine`, in a folder per batch;
+4. folds the batch into the state tables of the requested reports and writes each report anew, to be read at
+   `reports/<name>/current`.
 
 Every output of batch `b` goes to folders of its own (named after `b` and a fresh attempt id), and
 a marker file `commits/b` naming the attempt is written last. Readers use committed attempts only.
@@ -32,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions import measures as M
 from tillroll.operators import cleaning, customers, reports
-from tillroll.operators.ingest import parse_lines
+from tillroll.operators.ingest import ingest_sales_csv, parse_lines, quarantine_bad_csv_lines
 from tillroll.schema import CSV_LINES_SCHEMA, SALES_COLUMNS
 from tillroll.sources import versioned
 
@@ -170,13 +171,16 @@ def report_from_state(state: DataFrame, report: str, as_of: dt.date | str = cust
 class SalesStream:
     """Configuration and batch step of the export-line stream."""
 
-    def __init__(self, landing_dir: str, state_dir: str, reports: tuple[str, ...] = ()):
+    def __init__(
+        self, landing_dir: str, state_dir: str, reports: tuple[str, ...] = (), as_of: dt.date | str = customers.DEFAULT_AS_OF
+    ):
         unknown = set(reports) - set(REPORTS)
         if unknown:
             raise ValueError(f"unknown reports {sorted(unknown)}")
         self.landing_dir = landing_dir
         self.state_dir = state_dir.rstrip("/")
         self.reports = tuple(reports)
+        self.as_of = as_of
         self._known: dict[str, str] = {}
 
     # --- committed outputs -----------------------------------------------------------------
@@ -225,25 +229,31 @@ class SalesStream:
             .groupBy("file_name", "line_no")
             .agg(F.min("arrived_at").alias("arrived_at"), F.min("line").alias("line"))
         )
-        seen = self._read(spark, "lines", batch_id)
-        if seen is not None and registry is not None:
+        tables = [self._read(spark, kind, batch_id) for kind in ("sales", "quarantine")]
+        if registry is not None and all(table is not None for table in tables):
             # Only files that continue an earlier delivery can repeat an already counted line.
             continuing = firsts.join(registry.select("file_name").distinct(), "file_name", "left_semi")
-            keys = seen.select("file_name", "line_no").join(continuing, "file_name", "left_semi")
+            seen = tables[0].select("file_name", "line_no").unionByName(tables[1].select("file_name", "line_no"))
+            keys = seen.join(continuing, "file_name", "left_semi")
             counted = counted.join(keys, ["file_name", "line_no"], "left_anti")
-        lines_path = f"{self.state_dir}/lines/{attempt}"
-        parse_lines(counted).write.mode("errorifexists").parquet(lines_path)
+        parsed = versioned.stage_batch(parse_lines(counted), self.state_dir)
+        accepted = parsed.where(F.col("status") == "accepted").select("file_name", "line_no", *SALES_COLUMNS)
+        accepted.write.mode("errorifexists").parquet(f"{self.state_dir}/sales/{attempt}")
+        rejected = parsed.where(F.col("status") == "rejected").select("file_name", "line_no", "line", "reason")
+        rejected.write.mode("errorifexists").parquet(f"{self.state_dir}/quarantine/{attempt}")
         firsts.select("file_name", F.col("_first").alias("arrived_at")).write.mode("errorifexists").parquet(
             f"{self.state_dir}/registry/{attempt}"
         )
         if self.reports:
-            written = spark.read.parquet(lines_path).where(F.col("status") == "accepted")
             # Raw ages are kept in the state; missing ages are imputed from the whole state when read.
-            clean_rows = cleaning.clean_without_ages(written.select(*SALES_COLUMNS))
+            clean_rows = cleaning.clean_without_ages(accepted.select(*SALES_COLUMNS))
             for report in self.reports:
                 old = self._state(spark, report, batch_id)
                 merged = _merge(old, _partials(clean_rows, report), report)
-                merged.write.mode("errorifexists").parquet(f"{self.state_dir}/state/{report}/{attempt}")
+                state = f"{self.state_dir}/state/{report}/{attempt}"
+                merged.write.mode("errorifexists").parquet(state)
+                finished = report_from_state(spark.read.parquet(state), report, self.as_of)
+                versioned.write_version(finished, f"{self.state_dir}/reports/{report}")
         versioned.write_marker(spark, marker, attempt)
 
     # --- running -------------------------------------------------------------------------
@@ -269,22 +279,19 @@ class SalesStream:
 
     # --- results -------------------------------------------------------------------------
 
-    def _lines(self, spark: SparkSession) -> DataFrame:
-        rows = self._read(spark, "lines")
-        if rows is None:
-            return parse_lines(spark.createDataFrame([], CSV_LINES_SCHEMA))
-        return rows
-
     def loaded_sales(self, spark: SparkSession) -> DataFrame:
-        rows = self._lines(spark).where(F.col("status") == "accepted")
-        return rows.select("file_name", "line_no", *SALES_COLUMNS)
+        """Accepted typed rows of all committed batches."""
+        rows = self._read(spark, "sales")
+        return ingest_sales_csv(spark.createDataFrame([], CSV_LINES_SCHEMA)) if rows is None else rows
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        rows = self._lines(spark).where(F.col("status") == "rejected")
-        return rows.select("file_name", "line_no", "line", "reason")
-
-    def report(self, spark: SparkSession, report: str, as_of=customers.DEFAULT_AS_OF) -> DataFrame:
-        state = self._state(spark, report)
-        if state is None:
-            raise RuntimeError(f"no state for {report} yet")
-        return report_from_state(state, report, as_of)
+        """Rejected lines of all committed batches, with the reason."""
+        rows = self._read(spark, "quarantine")
+        return quarantine_bad_csv_lines(spark.createDataFrame([], CSV_LINES_SCHEMA)) if rows is None else rows
+
+    def report(self, spark: SparkSession, report: str) -> DataFrame:
+        """The report as the last batch has written it."""
+        found = versioned.read_current(spark, f"{self.state_dir}/reports/{report}")
+        if found is None:
+            raise RuntimeError(f"{report} has not been written yet")
+        return found
