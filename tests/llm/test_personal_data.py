@@ -61,6 +61,28 @@ def test_disguised_spans_map_back(text, kind, span):
     assert plain == [] and [(k, text[s:e]) for k, s, e in disguised] == [(kind, span)]
 
 
+@pytest.mark.parametrize("text, kind, fragment", [
+    ("jоhn.smith@example.com", "email", "hn.smith@example.com"),
+    ("jane@example.cоm", "email", "jane@example.c"),
+    ("john dot smith@example.com", "email", "smith@example.com"),
+    ("+49 151 2345 six seven eight", "phone", "+49 151 2345"),
+])
+def test_half_disguised_spans_are_found_whole(text, kind, fragment):
+    for before in ("", "reach me at "):
+        plain, disguised = personal_data.find_spans(f"{before}{text} today")
+        start, at = len(before), len(before) + text.index(fragment)
+        assert plain == [(kind, at, at + len(fragment))]
+        assert disguised == [(kind, start, start + len(text))]
+        assert personal_data.redact_text(f"{before}{text} today") == f"{before}[{kind.upper()}] today"
+
+
+def test_spans_within_a_plain_one_are_not_repeated():
+    text = "one-two@example.com, jane@example.com and x (at) y.z"
+    plain, disguised = personal_data.find_spans(text)
+    assert [text[s:e] for _, s, e in plain] == ["one-two@example.com", "jane@example.com"]
+    assert [text[s:e] for _, s, e in disguised] == ["x (at) y.z"]
+
+
 @pytest.mark.parametrize("text", ["look at example.com", "the at the dot", "one or two seven", "", None, "1" * 100_000])
 def test_clean_texts_stay(text):
     assert personal_data.find_spans(text) == ([], []) and personal_data.redact_text(text) == text

@@ -37,11 +37,14 @@ INVISIBLE = "­​‌‍⁠﻿"
 
 DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 _WORD = f"(?:{'|'.join(DIGIT_WORDS)})"
+_AT = r"(?:\s*[\[({<]\s*(?:at|arroba|@)\s*[\])}>]\s*)"
 _DOT = r"(?:\s*[\[({<]\s*(?:dot|point|punkt|punto)\s*[\])}>]\s*|\s+dot\s+)"
+# An address may follow the word "at", as in "reach me at jo dot roe@example.com"; then it stands for no sign.
+_ADDRESS = rf"[a-z0-9._%+-]++(?:{_DOT}[a-z0-9._%+-]++)*+(?:@|{_AT})"
 REWRITES = re.compile(
     rf"(?P<none>[{INVISIBLE}]+)"
-    r"|(?P<at>\s*[\[({<]\s*(?:at|arroba|@)\s*[\])}>]\s*"
-    rf"|\s+at\s+(?=[a-z0-9-]+(?:(?:\.[a-z0-9-]+)*{_DOT})[a-z0-9-]))"
+    rf"|(?P<at>{_AT}"
+    rf"|\s+at\s+(?!{_ADDRESS})(?=[a-z0-9-]+(?:(?:\.[a-z0-9-]+)*{_DOT})[a-z0-9-]))"
     rf"|(?P<dot>{_DOT}(?=[a-z0-9]))"
     rf"|(?P<digits>\b(?:plus[ -])?{_WORD}(?:[ -]{_WORD})+\b)",
     re.IGNORECASE,
@@ -118,12 +121,15 @@ def rewrite(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
 
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
-    """Identifiers that show only in the rewritten text, as spans of the source text."""
+    """Identifiers that show, or show whole, only in the rewritten text, as spans of the source text.
+
+    A plain span may be a fragment of one, so only what lies within a plain span of its kind is left out.
+    """
     like = text.translate(LOOK_ALIKES) if not text.isascii() and LOOK_ALIKE.search(text) else text
     new, changes = rewrite(like) if _may_be_disguised(like) else (like, [])
     if new == text:
         return []
-    new_starts, taken, found = [c[0] for c in changes], [(s, e) for _, s, e in plain], []
+    new_starts, found = [c[0] for c in changes], []
 
     def source(position: int, is_end: bool) -> int:
         i = bisect_right(new_starts, position - is_end) - 1
@@ -136,7 +142,7 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
 
     for kind, start, end in plain_spans(new):
         start, end = source(start, False), source(end, True)
-        if not any(s < end and start < e for s, e in taken):
+        if not any(k == kind and s <= start and end <= e for k, s, e in plain):
             found.append((kind, start, end))
     return found
 
