@@ -68,3 +68,16 @@ def test_documents_keep_one_of_each_group(spark):
     assert groups == {9: 2, 2: 2, 3: 2, 4: 4, 8: 4, 5: 5}
     assert {r["doc_id"] for r in simhash.drop_near_duplicates(docs).collect()} == {2, 4, 5}
     assert simhash.near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_repeated_and_missing_ids_leave_one_of_each_group(spark):
+    words = lambda name: " ".join(f"{name}{i}" for i in range(300))
+    rows = [
+        (1, words("a")), (1, words("a")), (2, words("a")), (None, words("a")),  # one row of id 1 stays
+        (1, words("b")),  # another text under the same id
+        (None, words("c")), (None, words("c")), (None, words("c") + " more"),  # no id in the whole group
+        (0, words("d")), (5, words("d")), (5, words("e")),  # id 5 is a copy only once
+    ]
+    docs = documents(spark, [text for _, text in rows], [i for i, _ in rows])
+    kept = [(r["doc_id"], r["text"].split()[0][0]) for r in simhash.drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=lambda row: row[1]) == [(1, "a"), (1, "b"), (None, "c"), (0, "d"), (5, "e")]

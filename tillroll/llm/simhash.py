@@ -15,7 +15,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.storage import stored
@@ -44,15 +44,18 @@ def fingerprint(text: str | None, shingle: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(votes * 2 > count, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE_WORDS):
-    """`id_col` and `fingerprint` (64 bits in a signed long) of every document."""
-
+def _fingerprint_of(text_col: str, shingle: int) -> Column:
     @F.arrow_udf("bigint")
     def simhash(texts: pa.Array) -> pa.Array:
         bits = np.array([fingerprint(t.as_py(), shingle) for t in texts], np.uint64)
         return pa.array(bits.view(np.int64))
 
-    return docs.select(F.col(id_col), simhash(F.col(text_col)).alias("fingerprint"))
+    return simhash(F.col(text_col)).alias("fingerprint")
+
+
+def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE_WORDS):
+    """`id_col` and `fingerprint` (64 bits in a signed long) of every document."""
+    return docs.select(F.col(id_col), _fingerprint_of(text_col, shingle))
 
 
 def block_masks(radius: int, extra: int = EXTRA_BLOCKS) -> list[int]:
@@ -180,8 +183,25 @@ def near_duplicate_report(found: DataFrame, id_col: str = "doc_id") -> DataFrame
     return found.select(id_col, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """One document of each group, the one with the smallest id; rows without an id stay."""
-    found = near_duplicates(docs, id_col, **options)
-    extra = found.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return docs.join(extra, id_col, "left_anti").select(*docs.columns)
+def drop_near_duplicates(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shingle: int = SHINGLE_WORDS,
+    radius: int = RADIUS,
+) -> DataFrame:
+    """One document of each group, the one with the smallest id.
+
+    Ids may repeat or be null. A row without an id stays only if no row of its group has one.
+    """
+    marked = stored(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
+    distinct = marked.groupBy("fingerprint").agg(F.min(id_col).alias("id"))
+    # Fingerprints stand for themselves here, since a group may have no id.
+    found = components(fingerprint_links(distinct.select(F.col("fingerprint").alias("node"), "fingerprint"), radius))
+    first = F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "fingerprint")).alias("first")
+    groups = distinct.join(found, F.col("fingerprint") == F.col("node"), "left")
+    firsts = groups.groupBy(F.coalesce("component", "fingerprint")).agg(first)
+    # Within a struct, nulls equal each other.
+    kept = firsts.select(F.struct("first.id", "first.fingerprint").alias("_row"))
+    rows = docs.withColumn("_row", F.struct(F.col(id_col).alias("id"), _fingerprint_of(text_col, shingle)))
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
