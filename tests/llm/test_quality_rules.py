@@ -39,6 +39,23 @@ def test_forest_rejects_junk_and_keeps_prose(spark):
     assert kept == {i for i in range(400) if i % 8} - repeated
 
 
+def test_labels_teach_word_length_and_repetition(spark):
+    rng = random.Random(4)
+    words = lambda count: [f"{rng.choice('abcdefgh')}{rng.randint(100, 9999)}" for _ in range(count)]
+    # Made-up junk in small letters: hexadecimal dumps, run-together words, and a passage given twice.
+    dump = lambda: [f"{rng.getrandbits(128):032x}" for _ in range(60)]
+    joined = lambda: ["".join(words(4)) for _ in range(60)]
+    twice = lambda: (passage := words(5)) + words(50) + passage
+    junk = (dump, joined, twice)
+    texts = [" ".join(junk[i // 8 % 3]() if i % 8 == 0 else words(60)) for i in range(480)]
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, int(i % 8 != 0), 0) for i in range(240)], LABELS)
+    report = quality_rules.quality_report(quality_rules.judge(docs, quality_rules.fit_quality_model(docs, labels))).collect()
+    assert not any(r["base_failed"] for r in report)
+    kept = {r["doc_id"] for r in report if r["kept"]}
+    assert not kept & set(range(0, 480, 8)) and len(kept) >= 0.98 * 420
+
+
 def test_no_labels_keep_what_the_base_rules_keep(spark):
     docs = documents(spark, [" ".join(f"w{i}" for i in range(30)), "too short", None])
     model = quality_rules.fit_quality_model(docs, spark.createDataFrame([], LABELS))

@@ -1,8 +1,9 @@
 """Quality rules whose verdict comes from an isolation forest over rule statistics.
 
-Each text is reduced to a few counts (symbols, repeated lines, repeated word windows, capitals). Two of
-them reject a text by themselves. For the rest an isolation forest measures how few random splits set a
-text apart from the others, and the score from which a text is rejected is calibrated on labelled rows.
+Each text is reduced to a few counts (symbols, repeated lines, repeated word windows, capitals, word length).
+Two of them reject a text by themselves. Then an isolation forest measures how few random splits set a text
+apart from the others by what lies outside the range of good texts. That range and the score from which a text
+is rejected both come from labelled rows.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ TREES = 200
 TREE_ROWS = 256
 SCORE_BINS = 2_000
 GOOD_LOSS_WEIGHT = 5.0
-# Symbols per word, capitals per letter, punctuation marks per word, repeated lines per line.
-USUAL_SHARES = (0.05, 0.15, 0.5, 0.3)
+# Part of the good texts that may lie beyond either end of the usual range, so that a few wrong labels don't widen it.
+BEYOND_USUAL = 0.001
+# Room at either end, as part of the range, since good texts without a label reach a little further.
+ROOM = 0.5
 
 SYMBOLS = b"#*$%&|<>"
 MARKS = b"!?.,;:-_=+~^/\\"
@@ -89,15 +92,30 @@ def base_failed(stats: str) -> Column:
     return (words < MIN_WORDS) | (F.col(f"{stats}.n_repeat_words") * 100 > words * MAX_REPEAT_PERCENT)
 
 
-def features(counts: np.ndarray) -> np.ndarray:
-    """How far each text exceeds the usual level of symbols, capitals, marks and repeated lines."""
+def shares(counts: np.ndarray) -> np.ndarray:
+    """Symbols, marks and characters per word, capitals per letter, repeated lines per line, repeated words per word."""
     c = dict(zip(COUNTS, counts.astype(np.float64).T))
     # The added constants keep a few characters in a short text from looking like a habit.
     words, lines, letters = c["n_words"] + 10, c["n_lines"] + 2, c["n_capitals"] + c["n_small"] + 50
-    shares = np.column_stack([
-        c["n_symbols"] / words, c["n_capitals"] / letters, c["n_marks"] / words, c["n_dup_lines"] / lines,
+    return np.column_stack([
+        c["n_symbols"] / words, c["n_marks"] / words, c["word_chars"] / np.maximum(c["n_words"], 1),
+        c["n_capitals"] / letters, c["n_dup_lines"] / lines, c["n_repeat_words"] / words,
     ])
-    return np.log1p(np.maximum(shares - USUAL_SHARES, 0))
+
+
+def usual_range(counts: np.ndarray) -> np.ndarray:
+    """Lowest and highest usual value of each share, from the counts of good texts; without any, all values are usual."""
+    if len(counts) == 0:
+        return np.array([[-np.inf], [np.inf]])
+    low, high = np.quantile(shares(counts), [BEYOND_USUAL, 1 - BEYOND_USUAL], axis=0)
+    room = ROOM * (high - low)
+    return np.stack([low - room, high + room])
+
+
+def features(counts: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """How far each share of a text lies outside its usual range."""
+    found = shares(counts)
+    return np.log1p(np.maximum(np.maximum(found - usual[1], usual[0] - found), 0))
 
 
 def _average_path(n: np.ndarray | float) -> np.ndarray:
@@ -157,8 +175,9 @@ class IsolationForest:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A fitted forest and the score from which a text is rejected."""
+    """The usual range of each share, a fitted forest and the score from which a text is rejected."""
 
+    usual: np.ndarray
     forest: IsolationForest
     threshold: float
 
@@ -195,23 +214,27 @@ def fit_quality_model(
     stats = docs.select(F.col(id_col).alias("_id"), rule_statistics(text_col).alias("stats"))
     marks = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(label_col).alias("label"))
     labelled = stored(stats.join(marks, "_id").where(~base_failed("stats")), "labelled-statistics")
-    sample = smallest_hashes(labelled, "_id", max_fit_rows).select("stats.*").collect()
-    forest = IsolationForest.fit(features(np.array(sample, np.int64).reshape(-1, len(COUNTS))))
+    sample = smallest_hashes(labelled, "_id", max_fit_rows).select("stats.*", "label").collect()
+    sample = np.array(sample, np.int64).reshape(-1, len(COUNTS) + 1)
+    counts, good = sample[:, :-1], sample[:, -1] == 1
+    usual = usual_range(counts[good] if good.any() else counts)
+    forest = IsolationForest.fit(features(counts, usual))
     bins = (
-        labelled.groupBy(F.floor(_score(docs, forest)("stats") * SCORE_BINS).cast("int").alias("bin"))
+        labelled.groupBy(F.floor(_score(docs, usual, forest)("stats") * SCORE_BINS).cast("int").alias("bin"))
         .agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") != 1))
         .collect()
     )
-    return QualityModel(forest, calibrate([tuple(b) for b in bins]))
+    return QualityModel(usual, forest, calibrate([tuple(b) for b in bins]))
 
 
-def _score(docs: DataFrame, forest: IsolationForest):
-    shared = docs.sparkSession.sparkContext.broadcast(forest)
+def _score(docs: DataFrame, usual: np.ndarray, forest: IsolationForest):
+    shared = docs.sparkSession.sparkContext.broadcast((usual, forest))
 
     @F.arrow_udf("double")
     def score(stats: pa.Array) -> pa.Array:
         counts = np.column_stack([stats.field(name).to_numpy(zero_copy_only=False) for name in COUNTS])
-        return pa.array(shared.value.score(features(counts)))
+        usual, forest = shared.value
+        return pa.array(forest.score(features(counts, usual)))
 
     return score
 
@@ -225,7 +248,7 @@ def judge(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataF
         "quality",
         F.col("quality")
         .withField("base_failed", base_failed("quality"))
-        .withField("anomaly", _score(docs, model.forest)("quality")),
+        .withField("anomaly", _score(docs, model.usual, model.forest)("quality")),
     )
     kept = ~F.col("quality.base_failed") & (F.col("quality.anomaly") < model.threshold)
     return scored.withColumn("quality", F.col("quality").withField("kept", kept))
