@@ -39,6 +39,15 @@ def test_revisits_equal_a_full_search(spark):
             assert merged == {"etag": headers["ETag"], "content-length": str(full[1]), "date": str(i)}
 
 
+def test_responses_without_url_or_time_resolve_nothing(spark):
+    now = datetime(2024, 1, 1)
+    later = now + timedelta(hours=1)
+    rows = [(1, None, now, 200, {"ETag": "a"}), (2, None, later, 304, {"ETag": "b"}), (3, None, later, 304, {}),
+            (4, "u", None, 200, {}), (5, "u", None, 304, {}), (6, "u", later, 304, {})]
+    found = web_captures.resolve_revisits(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r["capture_id"], r["status"], r["response_id"]) for r in found} == {(i, "missing", None) for i in (2, 3, 5, 6)}
+
+
 def test_odd_rows(spark):
     now = datetime(2024, 1, 1)
     rows = [(1, None, now, 304, {}), (2, "u", None, 304, None), (3, "u", now, 200, None), (4, "u", now + timedelta(days=400), 304, None)]

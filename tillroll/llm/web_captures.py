@@ -71,7 +71,9 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
         (F.col("status") == NOT_MODIFIED).alias("revisit"),
         _headers(F.col("headers")).alias("headers"),
     )
-    response = F.when(~F.col("revisit"), F.struct("at", "capture_id", "headers"))
+    # Rows without a URL would all count as one page, and those without a time as one moment.
+    placed = F.col("url_key").isNotNull() & F.col("at").isNotNull()
+    response = F.when(~F.col("revisit") & placed, F.struct("at", "capture_id", "headers"))
     # A URL's captures are sorted within one time slice only, so a URL with very many is not one task's work.
     within = Window.partitionBy("url_key", "slice").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     found = rows.withColumn("response", F.max(response).over(within)).where("revisit")
