@@ -12,15 +12,17 @@ from tillroll.llm.word_cache import WordCache
 ALPHABETS = ["a", "ab", "the'sreTHE", "in ing'll!? ", "éàȩ́ ß", "가각각 ", "北京,。　 ", "\n \t12<|endoftext|>", "😀‍👩e'"]
 
 
-def test_cuts_anywhere_give_the_ids_of_the_whole_text():
-    library, rng = word_bpe.load_codec(None).tokenizer, random.Random(3)
+@pytest.mark.parametrize("long_word", [0, 12, 200])
+def test_cuts_anywhere_give_the_ids_of_the_whole_text(monkeypatch, long_word):
+    monkeypatch.setattr(word_bpe, "LONG_WORD", long_word)
+    codec, rng = word_bpe.load_codec(None), random.Random(3)
     for case in range(1500):
         letters = ALPHABETS[case % len(ALPHABETS)] + (rng.choice(ALPHABETS) if case % 4 == 0 else "")
         text = "".join(rng.choice(letters) for _ in range(rng.randint(2, 700)))
         cuts = [0, *sorted(rng.sample(range(1, len(text)), min(len(text) - 1, rng.randint(1, 6)))), len(text)]
-        pieces = [word_bpe.encode_piece(library, text, a, b) for a, b in zip(cuts, cuts[1:])]
-        joined = word_bpe.join_all(library, text, pieces, cuts)
-        assert joined.ids.tolist() == library.encode(text, add_special_tokens=False).ids, (text, cuts)
+        pieces = [word_bpe.encode_piece(codec, text, a, b) for a, b in zip(cuts, cuts[1:])]
+        joined = word_bpe.join_all(codec, text, pieces, cuts)
+        assert joined.ids.tolist() == codec.tokenizer.encode(text, add_special_tokens=False).ids, (text, cuts)
 
 
 def test_words_that_leave_the_cache_are_encoded_again():

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm import (
-    byte_bpe, decontamination, personal_data, quality_classifier, quality_rules, repeated_passages, simhash,
-    token_files,
+    byte_bpe, decontamination, personal_data, phrases, quality_classifier, quality_rules, repeated_passages, simhash,
+    token_files, word_bpe,
 )
 
 
@@ -57,3 +57,14 @@ def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in each document, plain and disguised."""
     return personal_data.personal_data_report(personal_data.detect(_table(spark, tables_dir, "documents")))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language that exceed chance most."""
+    return phrases.collocations(phrases.frequent_phrases(_table(spark, tables_dir, "documents")))
+
+
+def word_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document with the word tokenizer, decode the ids again, and give digests of both."""
+    tokens = word_bpe.encode(_table(spark, tables_dir, "documents"))
+    return word_bpe.encoding_digests(word_bpe.decode(tokens))

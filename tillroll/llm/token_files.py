@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillroll.llm.storage import stored
+from tillroll.llm.word_cache import WordCache
 from tillroll.session import job_folder
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -32,7 +33,7 @@ END_ID = 0
 NO_ID = -(1 << 63)
 SKIPPABLE_INDEX, SKIPPABLE_TABLE, SEEKABLE_MAGIC = 0x184D2A5D, 0x184D2A5E, 0x8F92EAB1
 CHECKSUMS = 0x80
-MAX_CACHED = 300_000
+TEXTS_TOGETHER = 64
 
 # Where this matches, a pre-token may reach over a space; such texts are encoded in one go.
 _SPACES = re.compile(r"\s (?:\s|\Z)")
@@ -41,31 +42,31 @@ _SPACES = re.compile(r"\s (?:\s|\Z)")
 class WordTokenizer:
     """The tokenizer with a cache of the ids of space-separated words.
 
-    A byte-level BPE never joins a space to what stands before it, so words can be encoded one by one.
+    A byte-level BPE never joins a space to what stands before it, so words can be encoded one by one. Control
+    tokens spelled out in a text are ordinary text.
     """
 
     def __init__(self, path: str | None):
         self.tokenizer = Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
-
-    def ids(self, text: str) -> bytes:
-        """Ids of a whole text as little-endian unsigned 32-bit integers."""
-        if _SPACES.search(text):
-            return self._encode([text])[0]
-        first, *words = text.split(" ")
-        words = [" " + word for word in words]
-        if first:
-            words.insert(0, first)
-        if missing := list(set(words).difference(self.known)):
-            if len(self.known) + len(missing) > MAX_CACHED:
-                self.known.clear()
-                missing = list(set(words))
-            self.known.update(zip(missing, self._encode(missing)))
-        return b"".join(map(self.known.__getitem__, words))
+        self.tokenizer.encode_special_tokens = True
+        self.cache = WordCache(self.tokenizer)
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """Ids of whole texts as little-endian unsigned 32-bit integers."""
+        split = [None if _SPACES.search(text) else _words(text) for text in texts]
+        known = self.cache.look_up(word for words in split if words for word in words)
+        return [
+            self._whole(text) if words is None else b"".join(map(known.__getitem__, words))
+            for text, words in zip(texts, split)
+        ]
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
+def _words(text: str) -> list[str]:
+    first, *words = text.split(" ")
+    return [*([first] if first else []), *[" " + word for word in words]]
 
 
 @lru_cache(maxsize=2)
@@ -148,11 +149,13 @@ def write_token_files(
         writer, encoder, tokens = None, load_tokenizer(tokenizer), 0
         ending = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                writer = writer or TokenFileWriter(folder, f"tokens-{uuid.uuid4().hex}.zst")
-                ids = encoder.ids(text.as_py() or "") + ending
-                writer.add(doc_id, ids)
-                tokens += len(ids) // 4
+            for first in range(0, batch.num_rows, TEXTS_TOGETHER):
+                part = batch.slice(first, TEXTS_TOGETHER)
+                encoded = encoder.ids([text or "" for text in part.column(1).to_pylist()])
+                for doc_id, ids in zip(part.column(0).to_pylist(), encoded):
+                    writer = writer or TokenFileWriter(folder, f"tokens-{uuid.uuid4().hex}.zst")
+                    writer.add(doc_id, ids + ending)
+                    tokens += len(ids) // 4 + 1
         if writer:
             writer.close()
             row = {"file": [writer.name], "first_id": [writer.ids[0]], "n_docs": [len(writer.ids)], "n_tokens": [tokens]}
@@ -188,7 +191,9 @@ def read_token_files(manifest: DataFrame, folder: str, id_col: str = "doc_id") -
                     )
 
     schema = f"{id_col} bigint, start bigint, n_tokens bigint, tokens binary"
-    return manifest.select("file", "start").repartition("file").mapInArrow(read, schema)
+    # The manifest is small, the files are not: a fixed number keeps Spark from reading them all in one task.
+    tasks = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return manifest.select("file", "start").repartition(tasks, "file").mapInArrow(read, schema)
 
 
 def token_file_report(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -26,6 +26,7 @@ from tillroll.llm.word_cache import WordCache
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 FIRST_WINDOW = 64
+LONG_WORD = 200
 TEXTS_TOGETHER = 64
 
 # No token and no composed character reaches over these.
@@ -63,11 +64,22 @@ class Piece(NamedTuple):
     ends: np.ndarray
 
 
-def encode_piece(tokenizer: Tokenizer, text: str, start: int, end: int) -> Piece:
-    """Tokens of text[start:end], as if nothing stood around it."""
-    encoded = tokenizer.encode(text[start:end], add_special_tokens=False)
-    spans = np.array(encoded.offsets, np.int64).reshape(-1, 2) + start
-    return Piece(np.array(encoded.ids, np.int64), spans[:, 0], spans[:, 1])
+def encode_piece(codec: Codec, text: str, start: int, end: int) -> Piece:
+    """Tokens of text[start:end], as if nothing stood around it. All tokens of a short word get the word's span."""
+    words = [(m.group(), m.start(), m.end()) for m in _WORD.finditer(text, start, end)]
+    known = codec.words.look_up(word for word, first, last in words if last - first <= LONG_WORD)
+    ids, starts, ends = [], [], []
+    for word, first, last in words:
+        if last - first <= LONG_WORD:
+            found = np.frombuffer(known[word], "<u4").astype(np.int64)
+            spans = np.full((len(found), 2), (first, last), np.int64)
+        else:
+            encoded = codec.tokenizer.encode(word, add_special_tokens=False)
+            found, spans = np.array(encoded.ids, np.int64), np.array(encoded.offsets, np.int64).reshape(-1, 2) + first
+        ids.append(found)
+        starts.append(spans[:, 0])
+        ends.append(spans[:, 1])
+    return Piece(*[np.concatenate(parts) if parts else np.zeros(0, np.int64) for parts in (ids, starts, ends)])
 
 
 def _composes(text: str, place: int) -> bool:
@@ -96,12 +108,12 @@ def _part(piece: Piece, first: int, last: int | None = None) -> Piece:
     return Piece(*[values[first:last] for values in piece])
 
 
-def join(tokenizer: Tokenizer, text: str, left: Piece, right: Piece, start: int, cut: int, end: int) -> Piece:
+def join(codec: Codec, text: str, left: Piece, right: Piece, start: int, cut: int, end: int) -> Piece:
     """Tokens of text[start:end] from those of text[start:cut] and text[cut:end]."""
     reach = FIRST_WINDOW
     while True:
         low, high = max(start, cut - reach), min(end, cut + reach)
-        window = encode_piece(tokenizer, text, low, high)
+        window = encode_piece(codec, text, low, high)
         near = int(np.searchsorted(left.starts, low))
         past = int(np.searchsorted(right.starts, high))
         before = shared_tokens(_part(left, near), window, text)
@@ -117,14 +129,14 @@ def join(tokenizer: Tokenizer, text: str, left: Piece, right: Piece, start: int,
         reach *= 2
 
 
-def join_all(tokenizer: Tokenizer, text: str, pieces: list[Piece], cuts: list[int]) -> Piece:
+def join_all(codec: Codec, text: str, pieces: list[Piece], cuts: list[int]) -> Piece:
     """Tokens of the whole text; piece i covers cuts[i] to cuts[i + 1]. Halves are joined first, then their results."""
     if len(pieces) == 1:
         return pieces[0]
     half = len(pieces) // 2
-    left = join_all(tokenizer, text, pieces[:half], cuts[: half + 1])
-    right = join_all(tokenizer, text, pieces[half:], cuts[half:])
-    return join(tokenizer, text, left, right, cuts[0], cuts[half], cuts[-1])
+    left = join_all(codec, text, pieces[:half], cuts[: half + 1])
+    right = join_all(codec, text, pieces[half:], cuts[half:])
+    return join(codec, text, left, right, cuts[0], cuts[half], cuts[-1])
 
 
 def _short_ids(codec: Codec, texts: list[str]) -> list[bytes]:
@@ -138,7 +150,7 @@ def encode(
     tokenizer: str | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
-    piece_chars: int = 131_072,
+    piece_chars: int = 32_768,
 ) -> DataFrame:
     """Token ids per document: `id_col` and `token_ids` (little-endian unsigned 32-bit integers).
 
@@ -161,8 +173,8 @@ def encode(
 
     @F.arrow_udf("binary")
     def encode_pieces(text: pa.Array) -> pa.Array:
-        library = load_codec(tokenizer).tokenizer
-        found = (encode_piece(library, t.as_py(), 0, len(t.as_py())) for t in text)
+        codec = load_codec(tokenizer)
+        found = (encode_piece(codec, t.as_py(), 0, len(t.as_py())) for t in text)
         return pa.array([np.stack(piece).astype("<i4").tobytes() for piece in found], pa.binary())
 
     def join_pieces(rows: pd.DataFrame) -> pd.DataFrame:
@@ -175,7 +187,7 @@ def encode(
                 cuts, (np.frombuffer(p, "<i4").astype(np.int64).reshape(3, -1) for p in rows["encoded"])
             )
         ]
-        whole = join_all(load_codec(tokenizer).tokenizer, "".join(rows["piece"]), pieces, cuts)
+        whole = join_all(load_codec(tokenizer), "".join(rows["piece"]), pieces, cuts)
         return pd.DataFrame({"id": [rows["id"].iloc[0]] * copies, "token_ids": [whole.ids.astype("<u4").tobytes()] * copies})
 
     is_short = F.length("text") <= piece_chars
