@@ -27,7 +27,7 @@ from tillroll.llm.ordering import numbered
 from tillroll.llm.storage import stored
 
 FILTER_BITS = 1 << 27
-STRETCH = 8 << 20  # bytes of text counted together
+STRETCH = 2 << 20  # bytes of text counted together
 COUNTS = "lang string, phrase string, hash bigint, n bigint"
 
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
