@@ -1,9 +1,9 @@
 """Phrases whose words stand together more often than chance has it, from exact counts of all frequent phrases.
 
 Frequent phrases are found by sampling (Toivonen's method). A sample of the documents proposes phrases. One pass over
-all documents then counts the proposals, and with them the negative border: phrases that were not proposed though
-all their parts were. A border phrase that turns out frequent was missed by the sample; it joins the proposals, and
-another pass counts it and what can grow from it. When no border phrase is frequent, no frequent phrase is missing.
+all documents then counts all words and the proposals, and with them the negative border: phrases that were not proposed
+though their parts were. A border phrase that turns out frequent was missed by the sample; it joins the proposals, and
+another pass counts it and what can grow from it. When nothing new is frequent, no frequent phrase is missing.
 
 Proposals are counted by name. The border is large and nearly all of it rare, so it is counted by 64-bit hash: a
 phrase is never more frequent than its hash, and frequent hashes are counted by name in the next pass. Proposals are
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -32,11 +33,9 @@ COUNTS = "lang string, phrase string, hash bigint, n bigint"
 
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _PIECE_END = re.compile(rb"[.,;:!?\n\x0b\x0c\r]")
-_KIND = np.zeros(256, np.uint8)  # 0: part of a word, 1: between words, 2: between pieces
-_KIND[[0x20, 0x09]] = 1
-_KIND[list(_PIECE_ENDS)] = 2
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+_BETWEEN = b" \t" + _PIECE_ENDS
+# 0: part of a word, 1: between words, 2: between pieces
+_KIND = bytes(2 if i in _PIECE_ENDS else 1 if i in _BETWEEN else 0 for i in range(256))
 
 
 class BitFilter:
@@ -96,19 +95,20 @@ def _rows(lang: str | None, phrases: pa.Array | None, hashes: np.ndarray, counts
 def count_stretch(
     text: bytes, lang: str, max_words: int, now: BitFilter | None, before: BitFilter | None
 ) -> Iterator[pa.RecordBatch]:
-    """Counts in one stretch: proposals in `now` by name, the border by hash; what `before` had counted is left out.
+    """Counts of one stretch of text.
 
-    Without `now`, every phrase is counted by hash. The row with an empty phrase counts all words.
+    Without `now` (the sample), every phrase is counted by hash. Without `before` (the first pass), all words and the
+    proposals in `now` are counted by name, and the border by hash; the row with an empty phrase counts all words.
+    Otherwise, what `now` holds beyond `before` is counted by name, and all that can grow from it by one word.
     """
-    data = _LOWER[np.frombuffer(text, np.uint8)]
-    kind = _KIND[data]
-    edges = np.diff((kind == 0).astype(np.int8), prepend=0, append=0)
-    starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+    kind = np.frombuffer(b"\1" + text.translate(_KIND) + b"\1", np.uint8)
+    edges = np.flatnonzero((kind[1:] == 0) != (kind[:-1] == 0))
+    starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return
     piece = np.cumsum(kind == 2, dtype=np.int32)[starts]
     offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data[kind == 0])]
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(text.lower().translate(None, _BETWEEN))]
     coded = pa.Array.from_buffers(pa.binary(), len(starts), buffers).dictionary_encode()
     words, codes = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
 
@@ -116,14 +116,10 @@ def count_stretch(
     word_hashes = np.array([xxhash.xxh3_64_intdigest(w, seed) for w in words.to_pylist()], np.uint64)
     hashes, counts = word_hashes, np.bincount(codes, minlength=len(words))
     members = [np.arange(len(words))]  # the words of each phrase, by place in the phrase
-    everything = np.ones(len(words), bool)
-    open_now = now.holds(hashes) if now else everything
-    open_before = before.holds(hashes) if before else ~everything
-    if now is None:
-        yield _rows(None, None, hashes, counts)
-    elif before is None:
+    open_now = np.ones(len(words), bool)
+    open_before = np.full(len(words), before is not None)
+    if now and not before:
         yield _rows(lang, words, hashes, counts)
-        yield _rows(None, None, hashes[~open_now], counts[~open_now])
         yield _rows(lang, pa.array([""]), np.zeros(1, np.uint64), np.array([len(codes)]))
 
     together = piece[1:] == piece[:-1]
@@ -138,11 +134,15 @@ def count_stretch(
         counts = np.bincount(found, minlength=len(keys))
         members = [place[first] for place in members] + [members[-1][rest]]
         hashes = _extended(hashes[first], word_hashes[members[-1]])
-        was_counted = open_before[first] & open_before[rest]
-        open_now = now.holds(hashes) if now else np.ones(len(keys), bool)
-        open_before = was_counted & before.holds(hashes) if before else np.zeros(len(keys), bool)
-        named = open_now & ~open_before if now else ~open_now
-        border = ~open_now & ~was_counted if now else open_now
+        was_reached = open_before[first] & open_before[rest]
+        if now is None:
+            named, border = np.zeros(len(keys), bool), np.ones(len(keys), bool)
+            open_now, open_before = border, named
+        else:
+            open_now = now.holds(hashes)
+            open_before = was_reached & before.holds(hashes) if before else was_reached
+            named = (open_now & ~open_before) | (~was_reached & (before is not None))
+            border = ~open_now & (before is None)
         if named.any():
             parts = [words.take(pa.array(place[named])) for place in members]
             yield _rows(lang, pc.binary_join_element_wise(*parts, b" "), hashes[named], counts[named])
@@ -198,16 +198,18 @@ def frequent_phrases(
     )
     sample = count_phrases(texts.sample(sample_share, seed=1), max_words, None, None).where(F.col("n") >= sample_count)
     before, now = None, BitFilter(np.zeros(FILTER_BITS // 64, np.uint64)).with_hashes(sample)
-    found = None
+    passes = []
     while True:
         counts = count_phrases(texts, max_words, now, before)
-        counts = stored(counts.where((F.col("n") >= min_count) | (F.col("phrase") == "")), "phrase-counts")
-        named = counts.where("phrase IS NOT NULL").select("lang", "phrase", "n")
-        found = named if found is None else found.unionByName(named)
-        missed = counts.where("phrase IS NULL")
-        if missed.isEmpty():
-            return found
-        before, now = now, now.with_hashes(missed)
+        passes.append(stored(counts.where((F.col("n") >= min_count) | (F.col("phrase") == "")), "phrase-counts"))
+        # Frequent phrases that nothing has grown from yet: the border's, or those first counted in this pass.
+        grown = F.size(F.split("phrase", " ")).between(2, max_words - 1)
+        missed = passes[-1].where(F.col("phrase").isNull() if before is None else grown)
+        known, before, now = now, now, now.with_hashes(missed)
+        if np.array_equal(known.bits, now.bits):
+            found = reduce(DataFrame.unionByName, passes).where("phrase IS NOT NULL").select("lang", "phrase", "n")
+            # Later passes may count a phrase again, with the same result.
+            return found if len(passes) < 3 else stored(found.distinct(), "phrase-counts")
 
 
 def collocations(counts: DataFrame, top: int = 2_000, absorbed_percent: int = 50) -> DataFrame:
