@@ -11,7 +11,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import (
-    approx, baskets, cleaning, customers, ingest, periods, reports, segments, sharing, slices,
+    approx, baskets, cleaning, customers, ingest, pages, periods, reports, segments, sharing, slices,
 )
 from tillroll.plans import catalog, export, load
 from tillroll.schema import CSV_LINES_SCHEMA, SLICES_SCHEMA
@@ -301,6 +301,10 @@ def sliced_executive_kpis(spark, tables_dir):
     return slices.sliced_executive_kpis(clean_no_age(spark, tables_dir), dashboard_slices(spark, tables_dir))
 
 
+def sliced_dashboard_pages(spark, tables_dir):
+    return pages.sliced_dashboard_pages(clean_no_age(spark, tables_dir), dashboard_slices(spark, tables_dir))
+
+
 def sliced_category_performance(spark, tables_dir):
     return slices.sliced_category_performance(
         clean_no_age(spark, tables_dir), dashboard_slices(spark, tables_dir)

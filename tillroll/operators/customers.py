@@ -94,6 +94,19 @@ def _tie_break() -> list[Column]:
     return [F.col("customer_id").asc_nulls_last(), F.col("gender").asc_nulls_last()]
 
 
+def recency_order() -> list[Column]:
+    """Customer rows by recency, the longest lapsed first."""
+    return [F.col("recency_days").desc_nulls_first(), *_tie_break()]
+
+
+def frequency_order() -> list[Column]:
+    return [F.col("frequency").asc_nulls_last(), *_tie_break()]
+
+
+def monetary_order() -> list[Column]:
+    return [F.col("monetary").asc_nulls_last(), *_tie_break()]
+
+
 def rfm_scores(rfm: DataFrame, recency: str = "as_written", k: int = 5) -> DataFrame:
     """Exact quintile scores over all customer rows, ties broken by customer_id then gender.
 
@@ -105,11 +118,7 @@ def rfm_scores(rfm: DataFrame, recency: str = "as_written", k: int = 5) -> DataF
         raise ValueError(f"recency must be one of {RECENCY_MODES}")
     scored = add_tiles(
         rfm,
-        [
-            ("_r", [F.col("recency_days").desc_nulls_first(), *_tie_break()]),
-            ("f_score", [F.col("frequency").asc_nulls_last(), *_tie_break()]),
-            ("m_score", [F.col("monetary").asc_nulls_last(), *_tie_break()]),
-        ],
+        [("_r", recency_order()), ("f_score", frequency_order()), ("m_score", monetary_order())],
         k,
     )
     r = (F.lit(k + 1) - F.col("_r")) if recency == "as_written" else F.col("_r")
@@ -281,7 +290,7 @@ def _scores_sql(recent_high: bool) -> str:
   FROM raw)"""
 
 
-_SEGMENT_CASE_SQL = """CASE
+SEGMENT_CASE_SQL = """CASE
     WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champions'
     WHEN r_score >= 3 AND f_score >= 3 AND m_score >= 3 THEN 'Loyal Customers'
     WHEN r_score >= 4 AND f_score <= 2 THEN 'Promising (New)'
@@ -303,7 +312,7 @@ def _segments_cte(recent_high: bool = False) -> str:
 , segments AS (
   SELECT *, CAST(r_score + f_score + m_score AS INTEGER) AS rfm_total_score,
     CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_code,
-    {_SEGMENT_CASE_SQL} AS customer_segment, CAST({_PRIORITY_CASE_SQL} AS INTEGER) AS action_priority
+    {SEGMENT_CASE_SQL} AS customer_segment, CAST({_PRIORITY_CASE_SQL} AS INTEGER) AS action_priority
   FROM scores)"""
 
 

@@ -11,7 +11,7 @@ from the rank and the row count with the usual rule: the first `n mod k` tiles h
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,6 +76,37 @@ def add_tiles(df: DataFrame, specs: list[tuple[str, list[Column]]], k: int = 5)
     return out
 
 
+def add_tiles_within(df: DataFrame, group: str, specs: list[tuple[str, list[Column]]], k: int = 5) -> DataFrame:
+    """Add one exact tile column per (name, total order) spec, over the rows of each value of `group`.
+
+    Groups may be of any size: rows are dealt by ranges of group and order, and each partition's share of a group
+    tells how many of its rows came before. `group` must not be NULL.
+    """
+    work_root(df.sparkSession)
+    columns, out = df.columns, df.checkpoint()
+    for name, order in specs:
+        keys = [F.col(group), *order]
+        placed = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        placed = placed.withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
+        part = F.shiftright("_mid", _PART_SHIFT)
+        whole = Window.partitionBy("_g")
+        before = whole.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+        shares = (
+            placed.groupBy(F.col(group).alias("_g"), part.alias("_pid"))
+            .agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_share"))
+            .withColumn("_off", F.coalesce(F.sum("_share").over(before), F.lit(0)))
+            .withColumn("_n", F.sum("_share").over(whole))
+        )
+        rank = F.col("_mid") - F.col("_first") + F.col("_off") + 1
+        columns = [*columns, name]
+        out = (
+            placed.join(shares, (F.col(group) == F.col("_g")) & (part == F.col("_pid")))
+            .withColumn(name, tile_of_rank(rank, F.col("_n"), k))
+            .select(*columns)
+        )
+    return out
+
+
 def approx_tile(value: Column, cuts: list, descending: bool = False) -> Column:
     """Tile 1..len(cuts)+1 of a value against ascending cut points (ties share a tile).
 
