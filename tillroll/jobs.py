@@ -11,7 +11,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import (
-    approx, baskets, cleaning, customers, ingest, pages, periods, reports, segments, sharing, slices,
+    approx, baskets, cleaning, customers, ingest, pages, periods, reports, repurchase, segments, sharing, slices,
 )
 from tillroll.plans import catalog, export, load
 from tillroll.schema import CSV_LINES_SCHEMA, SLICES_SCHEMA
@@ -247,6 +247,10 @@ def cohort_retention(spark, tables_dir):
     return customers.cohort_retention(clean_no_age(spark, tables_dir))
 
 
+def repurchase_prediction(spark, tables_dir):
+    return repurchase.repurchase_prediction(clean_no_age(spark, tables_dir))
+
+
 def approx_rfm_scores(spark, tables_dir):
     return customers.approx_rfm_scores(customers.rfm_raw(clean(spark, tables_dir)))
 
