@@ -5,6 +5,7 @@ All addresses and numbers are made up for these tests.
 
 import random
 import re
+import time
 
 import pytest
 
@@ -94,3 +95,14 @@ def test_report_and_redaction(spark):
     assert rows[0]["spans"] == "email:0:5,email:20:30,ip:7:15" and rows[0]["n_email"] == 1 and rows[2]["spans"] == ""
     texts = [r["text"] for r in personal_data.redact(docs).orderBy("doc_id").collect()]
     assert texts == ["[EMAIL], [IP] and [EMAIL]", None, ""]
+
+
+@pytest.mark.parametrize("blank", [" ", "\t", "\n"])
+@pytest.mark.parametrize("sign", ["(at)", " dot ", " at ", "[ dot ]", "jo at roe dot com"])
+def test_long_runs_of_white_space_take_linear_time(blank, sign):
+    # A made-up text padded like some web pages.
+    text = f"x{blank * 200_000}{sign}{blank * 200_000}y"
+    start = time.process_time()
+    personal_data.rewrite(text)
+    personal_data.disguised_spans(text, [])
+    assert time.process_time() - start < 2

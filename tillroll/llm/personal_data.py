@@ -37,14 +37,16 @@ INVISIBLE = "­​‌‍⁠﻿"
 
 DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 _WORD = f"(?:{'|'.join(DIGIT_WORDS)})"
-_AT = r"(?:\s*[\[({<]\s*(?:at|arroba|@)\s*[\])}>]\s*)"
-_DOT = r"(?:\s*[\[({<]\s*(?:dot|point|punkt|punto)\s*[\])}>]\s*|\s+dot\s+)"
+# White space counts from where it begins only, so that a long run of it is looked at once.
+_SPACE = r"(?:(?<!\s)\s*+|(?<=\s))"
+_AT = rf"(?:{_SPACE}[\[({{<]\s*+(?:at|arroba|@)\s*+[\])}}>]\s*+)"
+_DOT = rf"(?:{_SPACE}[\[({{<]\s*+(?:dot|point|punkt|punto)\s*+[\])}}>]\s*+|(?<!\s)\s++dot\s++)"
 # An address may follow the word "at", as in "reach me at jo dot roe@example.com"; then it stands for no sign.
 _ADDRESS = rf"[a-z0-9._%+-]++(?:{_DOT}[a-z0-9._%+-]++)*+(?:@|{_AT})"
 REWRITES = re.compile(
     rf"(?P<none>[{INVISIBLE}]+)"
     rf"|(?P<at>{_AT}"
-    rf"|\s+at\s+(?!{_ADDRESS})(?=[a-z0-9-]+(?:(?:\.[a-z0-9-]+)*{_DOT})[a-z0-9-]))"
+    rf"|(?<!\s)\s++at\s++(?!{_ADDRESS})(?=[a-z0-9-]+(?:(?:\.[a-z0-9-]+)*{_DOT})[a-z0-9-]))"
     rf"|(?P<dot>{_DOT}(?=[a-z0-9]))"
     rf"|(?P<digits>\b(?:plus[ -])?{_WORD}(?:[ -]{_WORD})+\b)",
     re.IGNORECASE,
