@@ -17,7 +17,8 @@ from tillroll.operators import cleaning, customers, reports
 from tillroll.operators.customers import DEFAULT_AS_OF
 from tillroll.operators.ingest import accepted_with_arrival, counted_lines, merge_sales_corrections, parse_lines
 from tillroll.schema import SALES_COLUMNS
-from tillroll.sources import versioned
+from tillroll.plans import load
+from tillroll.sources import monthly, versioned
 
 REPORT_NAMES = [
     "clean_sales", "monthly_sales", "yoy_comparison", "category_performance", "category_monthly_trend",
@@ -96,44 +97,23 @@ def refresh_reports_after_merge(
     return export_reports(spark.read.parquet(path), out_dir, as_of)
 
 
-def _same_month(a: DataFrame, b: DataFrame):
-    return a["year"].eqNullSafe(b["year"]) & a["month_num"].eqNullSafe(b["month_num"])
-
-
-def _month_key(df: DataFrame) -> DataFrame:
-    return df.select(F.year("sale_date").alias("year"), F.month("sale_date").alias("month_num"))
-
-
 def incremental_monthly_sales(
     spark: SparkSession, stored: DataFrame, lines: DataFrame, report_root: str, table_root: str
 ) -> DataFrame:
-    """Refresh the stored monthly report after merging CSV sales, recomputing only touched months.
+    """Merge CSV sales into the sales table and refresh the monthly report, rewriting only the touched months.
 
-    The touched months are those of stored rows replaced by the merge and of incoming rows. Their
-    report rows are recomputed from the merged clean rows of those months alone (exact distinct
-    counts and means); every other month's stored row is carried over unchanged. The result is
-    written as a new version of the report, so a failure leaves the stored report current.
+    Table and report are stored by month; where they don't exist yet, they start from `stored`. The report rows of
+    the touched months are computed from all their merged sales, so distinct counts and means are exact. The files of
+    other months are left as they are, and a failure leaves table and report as they were.
     """
-    report = versioned.read_current(spark, report_root)
-    if report is None:
-        report_path = versioned.write_version(reports.monthly_sales(cleaning.clean_without_ages(stored)), report_root)
-        report = spark.read.parquet(report_path)
-    incoming = versioned.stage_batch(accepted_with_arrival(lines), table_root)
-    merged = merge_sales_corrections(stored.select(*SALES_COLUMNS), incoming)
-    table_path = versioned.write_version(merged, table_root)
-    merged = spark.read.parquet(table_path)
-
-    ids = incoming.where(F.col("transactions_id").isNotNull()).select(F.col("transactions_id").alias("_id"))
-    replaced = stored.join(ids.distinct(), stored["transactions_id"] == F.col("_id"), "left_semi")
-    touched = (
-        _month_key(replaced.where(F.col("total_sale").isNotNull()))
-        .unionByName(_month_key(incoming.where(F.col("total_sale").isNotNull())))
-        .distinct()
-    )
-    merged_clean = cleaning.clean_without_ages(merged)
-    touched_rows = merged_clean.join(F.broadcast(touched), _same_month(merged_clean, touched), "left_semi")
-    fresh = reports.monthly_sales(touched_rows)
-    kept = report.join(F.broadcast(touched), _same_month(report, touched), "left_anti")
-    new_report = kept.unionByName(fresh.select(*report.columns))
-    path = versioned.write_version(new_report, report_root)
-    return spark.read.parquet(path)
+    report_month = F.coalesce("year_month", F.lit(monthly.NO_MONTH))
+    if monthly.read_months(spark, table_root) is None:
+        monthly.write_months(stored.select(*SALES_COLUMNS), table_root, monthly.month_of("sale_date"))
+    if monthly.read_months(spark, report_root) is None:
+        whole = cleaning.clean_without_ages(monthly.read_months(spark, table_root))
+        monthly.write_months(reports.monthly_sales(whole), report_root, report_month)
+    touched = load.merge_into_months(spark, table_root, lines)
+    if touched:
+        fresh = cleaning.clean_without_ages(monthly.read_months(spark, table_root, touched))
+        monthly.write_months(reports.monthly_sales(fresh), report_root, report_month, touched)
+    return monthly.read_months(spark, report_root)

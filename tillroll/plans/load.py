@@ -19,7 +19,7 @@ from tillroll.operators.ingest import (
     accepted_with_arrival, counted_lines, is_header, merge_sales_corrections, parse_lines, quarantine_bad_csv_lines,
 )
 from tillroll.schema import CSV_LINES_SCHEMA, SALES_COLUMNS
-from tillroll.sources import csv_files, versioned
+from tillroll.sources import csv_files, monthly, versioned
 
 
 def _registry(spark: SparkSession, target_dir: str) -> DataFrame | None:
@@ -109,3 +109,19 @@ def merge_into_table(
     merged = merge_sales_corrections(current.select(*SALES_COLUMNS), incoming)
     path = versioned.write_version(merged, table_root)
     return spark.read.parquet(path)
+
+
+def merge_into_months(spark: SparkSession, table_root: str, lines: DataFrame) -> list[str]:
+    """Merge parsed CSV sales into a sales table stored by month; return the months that were rewritten.
+
+    Those are the months of the incoming rows and of the stored rows that they replace. To find the latter, all
+    months are searched by sale number and date alone; whole rows are read and written for the touched months only.
+    """
+    incoming = versioned.stage_batch(accepted_with_arrival(lines), table_root)
+    numbers = incoming.where("transactions_id IS NOT NULL").select("transactions_id").distinct()
+    replaced = monthly.read_months(spark, table_root).join(numbers, "transactions_id", "left_semi")
+    touched = monthly.months_of(replaced.select("sale_date").unionByName(incoming.select("sale_date")))
+    if touched:
+        merged = merge_sales_corrections(monthly.read_months(spark, table_root, touched), incoming)
+        monthly.write_months(merged, table_root, monthly.month_of("sale_date"), touched)
+    return touched

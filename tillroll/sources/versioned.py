@@ -19,10 +19,16 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _new_name() -> str:
+def new_name() -> str:
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in a folder, sorted; empty if there is no such folder."""
+    hpath, fs = _fs(spark, folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
 def _move(spark: SparkSession, source: str, target: str) -> None:
     hpath, fs = _fs(spark, target)
     fs.mkdirs(hpath.getParent())
@@ -36,14 +42,13 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     if exists(spark, f"{root}/current"):
         return spark.read.parquet(f"{root}/current")
     # A writer that stopped between its two moves has left the last copy among the replaced ones.
-    hpath, fs = _fs(spark, f"{root}/_old")
-    names = sorted(s.getPath().getName() for s in fs.listStatus(hpath)) if fs.exists(hpath) else []
+    names = child_names(spark, f"{root}/_old")
     return spark.read.parquet(f"{root}/_old/{names[-1]}") if names else None
 
 
 def write_version(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
     """Write `df` as the table's current copy and return its folder."""
-    root, name = root.rstrip("/"), _new_name()
+    root, name = root.rstrip("/"), new_name()
     df.write.mode("errorifexists").partitionBy(*partition_by or []).parquet(f"{root}/_new/{name}")
     current = f"{root}/current"
     if exists(spark := df.sparkSession, current):
@@ -58,7 +63,7 @@ def stage_batch(df: DataFrame, root: str) -> DataFrame:
     A batch that several steps read (a merge reads its incoming rows three times) is computed
     once, and the staged copy records what each version was built from.
     """
-    path = f"{root.rstrip('/')}/_incoming/{_new_name()}"
+    path = f"{root.rstrip('/')}/_incoming/{new_name()}"
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
