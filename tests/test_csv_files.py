@@ -38,12 +38,15 @@ def test_import_checks_headers_and_lines_and_loads_files_once(spark, scratch_dir
     write(scratch_dir, "renamed.csv", f"{HEADER.replace('total_sale', 'amount')}\n{GOOD.format(3)}\n")
     assert load.import_sales_files(spark, f"{scratch_dir}/in", f"{scratch_dir}/out")
     assert load.import_sales_files(spark, f"{scratch_dir}/in", f"{scratch_dir}/out") is None
-    write(scratch_dir, "later.csv", f"{HEADER}\n{GOOD.format(4)}\n")
+    write(scratch_dir, "later [1].csv", f"{HEADER}\n{GOOD.format(4)}\n")
     assert load.import_sales_files(spark, f"{scratch_dir}/in", f"{scratch_dir}/out")
     sales = load.loaded_sales(spark, f"{scratch_dir}/out").collect()
     assert sorted((r["file_name"], r["line_no"], r["transactions_id"]) for r in sales) == [
-        ("good.csv", 2, 1), ("good.csv", 5, 2), ("later.csv", 2, 4)
+        ("good.csv", 2, 1), ("good.csv", 5, 2), ("later [1].csv", 2, 4)
     ]
+    read = spark.read.option("recursiveFileLookup", True).parquet(f"{scratch_dir}/out/_read")
+    opened = {r["file_name"]: r["count"] for r in read.groupBy("file_name").count().collect()}
+    assert opened == {"good.csv": 5, "renamed.csv": 2, "later [1].csv": 2}  # each file once
     rejected = load.quarantined_lines(spark, f"{scratch_dir}/out").collect()
     assert sorted((r["file_name"], r["line_no"], r["reason"]) for r in rejected) == [
         ("good.csv", 4, "bad_transactions_id"), ("renamed.csv", 1, "bad_header"), ("renamed.csv", 2, "bad_header")

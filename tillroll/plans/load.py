@@ -53,13 +53,19 @@ def load_sales_csv(lines: DataFrame, target_dir: str) -> str | None:
 def import_sales_files(spark: SparkSession, folder: str, target_dir: str) -> str | None:
     """Load the CSV files below `folder` that `target_dir` doesn't hold yet; return the load's name or None.
 
+    New files are found by name, and only they are opened.
+
     A file whose first line isn't the header of the sales table goes to the quarantine as a whole, with the
     reason `bad_header`. The other lines are checked like delivered lines.
     """
-    lines = csv_files.numbered_lines(spark, folder, f"{target_dir}/_read")
+    files = csv_files.listed_files(spark, folder)
     registry = _registry(spark, target_dir)
     if registry is not None:
-        lines = lines.join(registry.select("file_name").distinct(), "file_name", "left_anti")
+        files = files.join(registry.select("file_name").distinct(), "file_name", "left_anti")
+    paths = [r["path"] for r in files.select("path").collect()]  # the new files' names, not their lines
+    if not paths:
+        return None
+    lines = csv_files.numbered_lines(spark, folder, f"{target_dir}/_read", paths)
     if lines.isEmpty():
         return None
     headers = lines.where("line_no = 1").select("file_name", is_header(F.col("line")).alias("_proper"))
