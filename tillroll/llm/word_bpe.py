@@ -66,20 +66,19 @@ class Piece(NamedTuple):
 
 def encode_piece(codec: Codec, text: str, start: int, end: int) -> Piece:
     """Tokens of text[start:end], as if nothing stood around it. All tokens of a short word get the word's span."""
-    words = [(m.group(), m.start(), m.end()) for m in _WORD.finditer(text, start, end)]
-    known = codec.words.look_up(word for word, first, last in words if last - first <= LONG_WORD)
-    ids, starts, ends = [], [], []
-    for word, first, last in words:
-        if last - first <= LONG_WORD:
-            found = np.frombuffer(known[word], "<u4").astype(np.int64)
-            spans = np.full((len(found), 2), (first, last), np.int64)
-        else:
-            encoded = codec.tokenizer.encode(word, add_special_tokens=False)
-            found, spans = np.array(encoded.ids, np.int64), np.array(encoded.offsets, np.int64).reshape(-1, 2) + first
-        ids.append(found)
-        starts.append(spans[:, 0])
-        ends.append(spans[:, 1])
-    return Piece(*[np.concatenate(parts) if parts else np.zeros(0, np.int64) for parts in (ids, starts, ends)])
+    spans = np.array([m.span() for m in _WORD.finditer(text, start, end)], np.int64).reshape(-1, 2)
+    words = _WORD.findall(text, start, end)
+    known = codec.words.look_up(word for word in words if len(word) <= LONG_WORD)
+    long = {
+        i: codec.tokenizer.encode(word, add_special_tokens=False) for i, word in enumerate(words) if len(word) > LONG_WORD
+    }
+    ids = [np.array(long[i].ids, "<u4").tobytes() if i in long else known[word] for i, word in enumerate(words)]
+    counts = np.array([len(own) // 4 for own in ids], np.int64)
+    tokens = np.repeat(spans, counts, axis=0)
+    for i, encoded in long.items():
+        first = int(counts[:i].sum())
+        tokens[first : first + counts[i]] = np.array(encoded.offsets, np.int64).reshape(-1, 2) + spans[i, 0]
+    return Piece(np.frombuffer(b"".join(ids), "<u4").astype(np.int64), tokens[:, 0], tokens[:, 1])
 
 
 def _composes(text: str, place: int) -> bool:
@@ -87,20 +86,23 @@ def _composes(text: str, place: int) -> bool:
     return place < len(text) and (unicodedata.category(text[place])[0] == "M" or "ᅠ" <= text[place] <= "ᇿ")
 
 
-def shared_tokens(one: Piece, other: Piece, text: str) -> list[tuple[int, int]]:
-    """Index pairs of tokens that stand in both pieces alike, between whole characters."""
+def shared_cuts(one: Piece, other: Piece, text: str, after: bool) -> list[tuple[int, int]]:
+    """Where both pieces can be cut `after` (or before) a token that stands in both alike, as pairs of indices.
+
+    The cut must fall between whole characters, or between whole words where tokens have the span of their word.
+    """
     keys = [(piece.starts << 20) | piece.ids for piece in (one, other)]
     _, left, right = np.intersect1d(*keys, return_indices=True)
     alike = one.ends[left] == other.ends[right]
+    for piece, places in ((one, left), (other, right)):
+        open_after = np.append(piece.starts[1:] < piece.ends[:-1], False)
+        open_before = np.append(False, open_after[:-1])
+        alike &= ~(open_after if after else open_before)[places]
+    edges = (one.ends if after else one.starts)[left]
     return [
-        (i, j)
-        for i, j in zip(left[alike].tolist(), right[alike].tolist())
-        if not any(
-            (k > 0 and p.ends[k - 1] > p.starts[k]) or (k + 1 < len(p.ids) and p.starts[k + 1] < p.ends[k])
-            for p, k in ((one, i), (other, j))
-        )
-        and not _composes(text, int(one.starts[i]))
-        and not _composes(text, int(one.ends[i]))
+        (i + after, j + after)
+        for i, j, edge in zip(left[alike].tolist(), right[alike].tolist(), edges[alike].tolist())
+        if not _composes(text, edge)
     ]
 
 
@@ -116,8 +118,8 @@ def join(codec: Codec, text: str, left: Piece, right: Piece, start: int, cut: in
         window = encode_piece(codec, text, low, high)
         near = int(np.searchsorted(left.starts, low))
         past = int(np.searchsorted(right.starts, high))
-        before = shared_tokens(_part(left, near), window, text)
-        after = shared_tokens(window, _part(right, 0, past), text)
+        before = shared_cuts(_part(left, near), window, text, after=True)
+        after = shared_cuts(window, _part(right, 0, past), text, after=False)
         # A window that reaches the edge of the text stands for that whole side.
         head = (near + before[0][0], before[0][1]) if before else (0, 0) if low == start else None
         tail = after[-1] if after else (len(window.ids), len(right.ids)) if high == end else None

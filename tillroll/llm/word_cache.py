@@ -19,7 +19,7 @@ class WordCache:
     characters, entries included.
     """
 
-    def __init__(self, tokenizer: Tokenizer, limit: int = 24_000_000):
+    def __init__(self, tokenizer: Tokenizer, limit: int = 48_000_000):
         self.tokenizer, self.limit = tokenizer, limit
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
@@ -32,7 +32,7 @@ class WordCache:
         if missing and self.size > self.limit // 2:
             self.old, self.young, self.size = self.young, {}, 0
             missing = words
-        known = {word: self.old[word] for word in missing.intersection(self.old)}
+        known = {word: self.old[word] for word in missing if word in self.old}
         new = list(missing.difference(known))
         for first in range(0, len(new), ENCODED_TOGETHER):
             known.update(self._encode(new[first : first + ENCODED_TOGETHER]))
