@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tillroll.functions import measures as M
 from tillroll.operators import cleaning, customers, reports
 from tillroll.operators.customers import DEFAULT_AS_OF
-from tillroll.operators.ingest import accepted_with_arrival, counted_lines, merge_sales_corrections, parse_lines
+from tillroll.operators.ingest import counted_lines, merge_sales_corrections, parse_lines
 from tillroll.schema import SALES_COLUMNS
 from tillroll.plans import load
 from tillroll.sources import monthly, versioned
