@@ -11,9 +11,10 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import (
-    approx, baskets, cleaning, customers, ingest, pages, periods, reports, repurchase, segments, sharing, slices,
+    approx, baskets, cleaning, customers, growth, history, ingest, pages, periods, reports, repurchase, segments, sharing,
+    slices,
 )
-from tillroll.plans import catalog, export, load
+from tillroll.plans import catalog, changes, export, load
 from tillroll.schema import CSV_LINES_SCHEMA, SLICES_SCHEMA
 from tillroll.session import job_folder
 from tillroll.sources.sales import scan_sales as _scan
@@ -290,6 +291,10 @@ def monthly_revenue_forecast(spark, tables_dir):
     return periods.monthly_revenue_forecast(clean_no_age(spark, tables_dir))
 
 
+def growth_drivers(spark, tables_dir):
+    return growth.growth_drivers(clean_no_age(spark, tables_dir))
+
+
 # --- dashboard slices --------------------------------------------------------------------------
 
 
@@ -374,6 +379,21 @@ def refresh_reports_after_merge(spark, tables_dir):
     )
 
 
+def report_changes_after_merge(spark, tables_dir):
+    root = job_folder(spark, "report_changes_after_merge", fresh=True)
+    return changes.report_changes_after_merge(raw_sales(spark, tables_dir), csv_lines(spark, tables_dir), root)
+
+
+def sales_history(spark, tables_dir):
+    """Store every version of every sale; return the stored rows."""
+    root = job_folder(spark, "sales_history", fresh=True)
+    return changes.store_sales_history(raw_sales(spark, tables_dir), csv_lines(spark, tables_dir), root)
+
+
+def revenue_restatements(spark, tables_dir):
+    return history.revenue_restatements(sales_history(spark, tables_dir))
+
+
 # --- SQL views, stored tables and exports ----------------------------------------------------------
 
 

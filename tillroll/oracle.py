@@ -7,9 +7,9 @@ tables registered as DuckDB views under their names (`retail_sales`, `dashboard_
 from __future__ import annotations
 
 from tillroll import jobs
-from tillroll.operators import baskets, cleaning, customers, pages, periods, reports, segments, slices
+from tillroll.operators import baskets, cleaning, customers, growth, pages, periods, reports, segments, slices
 
-_MODULES = (baskets, cleaning, reports, customers, segments, periods, slices, pages)
+_MODULES = (baskets, cleaning, reports, customers, segments, periods, slices, pages, growth)
 
 
 def reference_sql() -> dict[str, str]:

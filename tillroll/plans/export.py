@@ -39,7 +39,8 @@ def store_clean_sales(raw: DataFrame, table_root: str) -> DataFrame:
     )
 
 
-def _report_frames(clean: DataFrame, as_of) -> dict[str, DataFrame]:
+def report_frames(clean: DataFrame, as_of) -> dict[str, DataFrame]:
+    """Every report but the clean table itself, by name, over the clean rows."""
     rfm = customers.rfm_raw(clean, as_of)
     scores = customers.rfm_scores(rfm)
     return {
@@ -71,7 +72,7 @@ def export_reports(raw: DataFrame, out_dir: str, as_of: dt.date | str = DEFAULT_
     clean_path = versioned.write_version(cleaning.clean_sales(raw), f"{out}/clean_sales")
     clean = spark.read.parquet(clean_path)
     paths = {"clean_sales": clean_path}
-    for name, df in _report_frames(clean, as_of).items():
+    for name, df in report_frames(clean, as_of).items():
         paths[name] = versioned.write_version(df, f"{out}/{name}")
     counts = [(name, spark.read.parquet(paths[name]).count()) for name in REPORT_NAMES]
     schema = T.StructType([T.StructField("report", T.StringType()), T.StructField("rows", T.LongType())])
