@@ -1,8 +1,9 @@
 """Chat records of many layouts as canonical turns, and turns as training text with a loss mask.
 
-The layout of each record is recognised by the hash of its nested field paths. The hash selects a
-declarative mapping that says where the turns, their roles and their texts are. Formatting marks each turn
-with control strings and escapes such strings inside texts, so that the turns can be read back exactly.
+The layout of each record is recognised by the hash of its nested field paths, fields that no layout needs left
+out. The hash selects a declarative mapping that says where the turns, their roles and their texts are. Formatting marks
+each turn with control strings and escapes such strings inside texts, so that a whole conversation is one text
+that splits back into its turns exactly.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import re
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,10 +21,14 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 # Strings with a meaning of their own in common chat templates.
 CONTROL_STRINGS = (TURN_START, TURN_END, "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
 TRAINED_ROLE = "assistant"
+# Conversations are written in parts of about this many characters, cut between turns.
+PART_CHARS = 1 << 20
 ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 _CONTROL = "|".join(map(re.escape, CONTROL_STRINGS))
 _ESCAPED = re.compile(rf"\\(\\*(?:{_CONTROL}))")
+# Parts of a variant's schema, such as OBJECT<messages: ARRAY<OBJECT<`first name`: STRING>>>.
+_SCHEMA_PART = re.compile(r"(`(?:[^`]|``)*`|\w+): |(OBJECT<|ARRAY<|>|\w+(?:\([\d,]+\))?)")
 _TURN = re.compile(
     rf"(?<!\\){re.escape(TURN_START)}(.*?)\n(.*?)\n{re.escape(TURN_END)}\n", re.DOTALL
 )
@@ -78,38 +84,64 @@ LAYOUTS = (
 
 def fingerprint(paths: list[str]) -> str:
     """Hash of a layout's field paths."""
-    return hashlib.sha256(",".join(sorted(paths)).encode()).hexdigest()
-
-
-def record_fingerprint(record: Column) -> Column:
-    """Hash of a variant record's nested field paths, lists of objects included."""
-    # The schema reads OBJECT<messages: ARRAY<OBJECT<content: STRING, role: STRING>>>, fields in order.
-    schema = F.schema_of_variant(record)
-    inside = F.regexp_extract(schema, r"^OBJECT<(.*)>$", 1)
-    listed = F.regexp_extract(inside, r"^(\w+): ARRAY<OBJECT<(.*)>>$", 1)
-    names = F.regexp_extract_all(
-        F.when(listed != "", F.regexp_extract(inside, r"^\w+: ARRAY<OBJECT<(.*)>>$", 1)).otherwise(inside),
-        F.lit(r"(\w+): "),
-    )
-    prefix = F.when(listed != "", F.concat(listed, F.lit("[]."))).otherwise("")
-    return F.sha2(F.array_join(F.array_sort(F.transform(names, lambda n: F.concat(prefix, n))), ","), 256)
+    return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()
+
+
+def field_paths(schema: str) -> list[str]:
+    """Paths of the values in a variant's schema, such as `messages[].role`."""
+    paths, parents, path = [], [], ""
+    for name, part in _SCHEMA_PART.findall(schema):
+        if name:
+            path = parents[-1] + (name[1:-1].replace("``", "`") if name[0] == "`" else name)
+        elif part == "OBJECT<":
+            parents.append(f"{path}." if path else "")
+        elif part == "ARRAY<":
+            path += "[]"
+            parents.append("")
+        elif part == ">":
+            parents.pop()
+        else:
+            paths.append(path)
+    return paths
+
+
+def recognise(schema: str, layouts: tuple[Layout, ...] = LAYOUTS) -> str | None:
+    """Name of the layout whose fingerprint the record's paths have, or have once other fields are left out.
+
+    If that fits several layouts, lists of messages go first, then layouts with more fields.
+    """
+    paths = field_paths(schema)
+    by_need = sorted(layouts, key=lambda layout: (layout.messages is None, -len(layout.paths())))
+    exact = [layout for layout in layouts if fingerprint(layout.paths()) == fingerprint(paths)]
+    within = (at for at in by_need if fingerprint(at.paths()) == fingerprint([p for p in paths if p in at.paths()]))
+    found = exact[0] if exact else next(within, None)
+    return found and found.name
+
+
+def layout_name(record: Column, layouts: tuple[Layout, ...] = LAYOUTS) -> Column:
+    """Name of a variant record's layout; null if it has none of them."""
+
+    @F.arrow_udf("string")
+    def names(schemas: pa.Array) -> pa.Array:
+        known = lru_cache(maxsize=10_000)(lambda schema: recognise(schema, layouts))
+        return pa.array([known(schema or "") for schema in schemas.to_pylist()], pa.string())
+
+    return names(F.schema_of_variant(record))
 
 
 def canonical_turns(records: DataFrame, record_col: str = "record", layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """One row per turn: the records' other columns, then `layout`, `place` in the record, `role` and `text`.
 
-    `record_col` is a variant. A null text becomes empty. A record of an unknown layout, or without turns,
-    keeps one row with null role and text. Other columns named like the new ones are replaced.
+    `record_col` is a variant. Fields that a layout doesn't need are ignored. A null text becomes empty. A null
+    record, one of an unknown layout or one without turns keeps one row with null role and text. Other columns named
+    like the new ones are replaced.
     """
-    mark = record_fingerprint(F.col(record_col))
-    turns, name = F.lit(None), F.lit(None)
+    turns = F.lit(None)
     for layout in layouts:
-        same = mark == fingerprint(layout.paths())
-        turns = F.when(same, layout.turns(F.col(record_col))).otherwise(turns)
-        name = F.when(same, layout.name).otherwise(name)
+        turns = F.when(F.col("layout") == layout.name, layout.turns(F.col(record_col))).otherwise(turns)
     others = [c for c in records.columns if c not in (record_col, "layout", "place", "role", "text")]
     return (
-        records.withColumn("layout", name)
+        records.withColumn("layout", layout_name(F.col(record_col), layouts))
         .select(*others, "layout", F.posexplode_outer(turns).alias("place", "_turn"))
         .select(*others, "layout", "place", "_turn.role", "_turn.text")
     )
@@ -141,57 +173,83 @@ def format_turns(turns: DataFrame) -> DataFrame:
     })
 
 
-def read_turn(formatted: str) -> tuple[str, str]:
-    """Role and text of a formatted turn."""
-    role, text = _TURN.fullmatch(formatted).groups()
-    return unescape(role), unescape(text)
+def read_turns(text: str) -> list[tuple[str, str]]:
+    """Role and text of every turn in a formatted conversation, found by the marks between them."""
+    return [(unescape(role), unescape(body)) for role, body in _TURN.findall(text)]
 
 
-def conversation_digests(formatted: DataFrame, id_col: str, order: list[str]) -> DataFrame:
-    """Per conversation, read back from its formatted turns in `order`: counts and digests.
+def conversation_texts(formatted: DataFrame, id_col: str, order: list[str], part_chars: int = PART_CHARS) -> DataFrame:
+    """Whole conversations as training text: `id_col`, `part`, `text` and `loss`, the trained spans of the text.
 
-    `turns_sha256` covers role and text of each turn, `loss_sha256` the unescaped text under the loss mask. A
-    conversation's turns are read as a stream, so its length doesn't matter.
+    Turns follow one another in `order`. A conversation beyond `part_chars` characters goes on in further parts, so that
+    its length doesn't matter; each part holds whole turns. Ids are integers; turns without an id form one conversation.
     """
+    schema = pa.schema([
+        (id_col, pa.int64()), ("part", pa.int64()), ("text", pa.string()),
+        ("loss", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+    ])
 
-    def digest(batches):
-        known, current, state = False, None, None
+    def join(batches):
+        key, part, turns, loss, size = None, 0, [], [], 0
         for batch in batches:
-            rows = []
-            for key, text, start, end in zip(*(column.to_pylist() for column in batch.columns)):
-                if not known or key != current:
-                    if known:
-                        rows.append(closed(current, state))
-                    known, current, state = True, key, [0, hashlib.sha256(), 0, hashlib.sha256(), 0]
-                state[0] += 1
-                state[1].update("{}\n{}\n".format(*read_turn(text)).encode())
+            for new_key, text, start, end in zip(*(column.to_pylist() for column in batch.columns)):
+                if turns and (new_key != key or size >= part_chars):
+                    yield pa.RecordBatch.from_pylist([dict(zip(schema.names, (key, part, "".join(turns), loss)))], schema)
+                    part, turns, loss, size = part + 1, [], [], 0
+                if new_key != key:
+                    key, part = new_key, 0
                 if start is not None:
-                    trained = unescape(text[start:end])
-                    state[2] += len(trained)
-                    state[3].update(trained.encode())
-                state[4] += len(text)
-            yield as_batch(rows)
-        if known:
-            yield as_batch([closed(current, state)])
-
-    def closed(key, state):
-        turns, all_text, loss_chars, loss_text, chars = state
-        return key, turns, all_text.hexdigest(), loss_chars, loss_text.hexdigest(), chars
-
-    kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
-    names = [id_col, "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-
-    def as_batch(rows):
-        columns = zip(*rows) if rows else [[] for _ in kinds]
-        return pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds)], names)
+                    loss.append({"start": size + start, "end": size + end})
+                turns.append(text)
+                size += len(text)
+        if turns:
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, (key, part, "".join(turns), loss)))], schema)
 
     return (
         formatted.repartition(id_col)
         .sortWithinPartitions(id_col, *order)
         .select(F.col(id_col).cast("long"), "formatted", "loss_start", "loss_end")
-        .mapInArrow(
-            digest,
-            f"{id_col} bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
-            "formatted_chars bigint",
-        )
+        .mapInArrow(join, f"`{id_col}` bigint, part bigint, text string, loss array<struct<start: bigint, end: bigint>>")
+    )
+
+
+def conversation_digests(formatted: DataFrame, id_col: str, order: list[str]) -> DataFrame:
+    """Per conversation, read back from its text: counts and digests.
+
+    `turns_sha256` covers role and text of each turn, `loss_sha256` the unescaped text under the loss mask.
+    """
+    schema = pa.schema([
+        (id_col, pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()),
+        ("loss_sha256", pa.string()), ("formatted_chars", pa.int64()),
+    ])
+
+    def closed(key, n_turns, turns, loss_chars, loss, chars):
+        return dict(zip(schema.names, (key, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars)))
+
+    def digest(batches):
+        state = None
+        for batch in batches:
+            rows = []
+            for key, part, text, spans in zip(*(column.to_pylist() for column in batch.columns)):
+                if part == 0:
+                    if state:
+                        rows.append(closed(*state))
+                    state = [key, 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
+                for role, body in read_turns(text):
+                    state[1] += 1
+                    state[2].update(f"{role}\n{body}\n".encode())
+                for span in spans:
+                    trained = unescape(text[span["start"] : span["end"]])
+                    state[3] += len(trained)
+                    state[4].update(trained.encode())
+                state[5] += len(text)
+            yield pa.RecordBatch.from_pylist(rows, schema)
+        if state:
+            yield pa.RecordBatch.from_pylist([closed(*state)], schema)
+
+    # The parts of a conversation leave one task in order, and are read in that order without another shuffle.
+    return conversation_texts(formatted, id_col, order).mapInArrow(
+        digest,
+        f"`{id_col}` bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
+        "formatted_chars bigint",
     )
