@@ -2,7 +2,8 @@
 
 A linear model over character-class patterns is fitted by non-negative positive-unlabelled learning: the risk
 of the negatives is what remains of the unlabelled texts' risk after taking out the positives' share, given
-by the class prior, and it is never allowed to fall below zero.
+by the class prior, and it is never allowed to fall below zero. The prior is estimated from how the scores of unlabelled
+texts compare with those of positives, so no negative label is ever needed.
 """
 
 from __future__ import annotations
@@ -88,6 +89,28 @@ def fit_positive_unlabelled(
     return QualityClassifier(mean, scale, weights[:-1], float(weights[-1]))
 
 
+def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray, confidence: float = 0.9) -> float:
+    """Share of positives among the unlabelled texts.
+
+    A model is fitted on one half of the rows, and scores the other. Above any score lie at least as many unlabelled
+    texts as the positives among them, so the share of unlabelled texts above it, divided by that of positives,
+    bounds the prior. The bound is taken at the score where it is lowest, allowing for chance in small samples.
+    """
+    bounds = []
+    for fit, judge in ((0, 1), (1, 0)):
+        halves = [rows[half::2] for half in (fit, judge) for rows in (positives, unlabelled)]
+        if min(map(len, halves)) == 0:
+            return 0.5
+        model = fit_positive_unlabelled(*halves[:2], prior=0.5)
+        p, u = (np.sort(model.score(rows)) for rows in halves[2:])
+        above_p = 1 - np.arange(len(p)) / len(p)  # share of positives that score at least p[i]
+        above_u = 1 - np.searchsorted(u, p) / len(u)
+        chance = sum(np.sqrt(np.log(4 / (1 - confidence)) / (2 * len(scores))) for scores in (p, u))
+        best = np.argmin((above_u + chance) / above_p)
+        bounds.append(above_u[best] / above_p[best])
+    return float(np.clip(np.mean(bounds), 0.01, 0.99))
+
+
 def held_out(id_col: str = "doc_id") -> Column:
     """True for the fifth of the documents whose labels are kept for evaluation."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % FOLDS == 0
@@ -104,13 +127,11 @@ def fit_quality_classifier(
 ) -> QualityClassifier | None:
     """Fit on at most `max_positives` trusted positives and `max_unlabelled` texts without their labels.
 
-    The class prior is the share of positives among all labels outside the held-out fold. Without any
-    positive or unlabelled text there is nothing to learn from and the result is None.
+    Only labels of 1 outside the held-out fold are read. Texts without an id are not learnt from, and of several texts
+    with one id only one is. Without any positive or unlabelled text there is nothing to learn from and the result is None.
     """
-    marks = labels.where(F.col(label_col).isNotNull() & ~held_out(id_col)).select(F.col(id_col).alias("_id"), label_col)
-    prior = marks.agg(F.avg((F.col(label_col) == 1).cast("double"))).first()[0]
-    ids = docs.where(~held_out(id_col)).select(F.col(id_col).alias("_id"))
-    trusted = marks.where(F.col(label_col) == 1).select("_id").distinct()
+    trusted = labels.where((F.col(label_col) == 1) & ~held_out(id_col)).select(F.col(id_col).alias("_id")).distinct()
+    ids = docs.where(~held_out(id_col)).select(F.col(id_col).alias("_id")).distinct()
     chosen = smallest_hashes(trusted, "_id", max_positives).withColumn("_positive", F.lit(True))
     chosen = chosen.unionByName(smallest_hashes(ids, "_id", max_unlabelled).withColumn("_positive", F.lit(False)))
 
@@ -122,14 +143,18 @@ def fit_quality_classifier(
     rows = (
         docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
         .join(F.broadcast(chosen), "_id")
-        .select("_positive", measure("_text").alias("features"))
+        .select("_id", "_positive", measure("_text").alias("features"))
+        .groupBy("_id", "_positive")
+        .agg(F.min("features").alias("features"))
+        .orderBy("_id")
         .toArrow()
     )
     positive = rows["_positive"].to_numpy()
     values = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES).astype(np.float64)
     if positive.all() or not positive.any():
         return None
-    return fit_positive_unlabelled(values[positive], values[~positive], prior)
+    trusted_rows, other_rows = values[positive], values[~positive]
+    return fit_positive_unlabelled(trusted_rows, other_rows, estimate_prior(trusted_rows, other_rows))
 
 
 def score_quality(docs: DataFrame, model: QualityClassifier | None, text_col: str = "text") -> DataFrame:
