@@ -48,7 +48,11 @@ def test_removal_of_spans_and_documents(spark):
 
 
 def test_empty_benchmark_and_clashing_columns(spark):
-    docs = documents(spark, ["some text"]).selectExpr("*", "1 AS passages", "2 AS item_id")
+    docs = documents(spark, ["some text"]).selectExpr("*", "1 AS passages", "2 AS item_id", "3 AS _new", "4 AS _passages")
     empty = spark.createDataFrame([], ITEMS)
-    assert decontamination.remove_documents(docs, empty).columns == docs.columns
+    other = spark.createDataFrame([("a", "words of another text " * 9), ("b", "and more of them " * 9)], ITEMS)
+    for benchmark in (empty, other):
+        for remove in (decontamination.remove_documents, decontamination.remove_spans):
+            assert remove(docs, benchmark, block_windows=20).collect() == docs.collect()
+            assert remove(docs.limit(0), benchmark).collect() == []
     assert decontamination.contamination_report(decontamination.find_passages(docs, empty)).first()["n_hit"] == 0

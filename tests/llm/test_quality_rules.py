@@ -60,3 +60,10 @@ def test_no_labels_keep_what_the_base_rules_keep(spark):
     docs = documents(spark, [" ".join(f"w{i}" for i in range(30)), "too short", None])
     model = quality_rules.fit_quality_model(docs, spark.createDataFrame([], LABELS))
     assert [r["kept"] for r in quality_rules.quality_report(quality_rules.judge(docs, model)).orderBy("doc_id").collect()] == [True, False, False]
+
+
+def test_own_columns_stay_as_they_are(spark):
+    docs = documents(spark, [" ".join(f"w{i}" for i in range(30)), "too short", None]).selectExpr("*", "'mine' AS quality", "1 AS own")
+    model = quality_rules.fit_quality_model(docs, spark.createDataFrame([], LABELS))
+    assert quality_rules.keep_good(docs, model).collect() == docs.where("doc_id = 0").collect()
+    assert quality_rules.keep_good(docs.limit(0), model).collect() == []

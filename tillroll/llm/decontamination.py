@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.columns import free_name
 from tillroll.llm.storage import stored
 
 WINDOW_WORDS = 10
@@ -119,23 +120,25 @@ def find_passages(
     item_text_col: str = "text",
     window: int = WINDOW_WORDS,
     block_windows: int = BLOCK_WINDOWS,
+    result_col: str = "passages",
 ) -> DataFrame:
-    """Add `passages` to the documents: n_words, hit_words (word positions) and items found.
+    """Add `result_col` to the documents: n_words, hit_words (word positions) and items found.
 
     A window is `window` consecutive words of an item, or the whole item if it has fewer. Null and empty
-    texts have no words; items without an id still mark words but are not listed. A column named
-    `passages` is replaced. A benchmark beyond `block_windows` is applied block after block, with the documents
+    texts have no words; items without an id still mark words but are not listed. A column
+    named `result_col` is replaced. A benchmark beyond `block_windows` is applied block after block, with the documents
     written in between, so that no task holds more than one block.
     """
     found = None
     for items in _blocks(benchmark, item_col, item_text_col, block_windows):
         new = _scanner(docs.sparkSession, WindowSet(items, window))(F.col(text_col))
         if found is None:
-            found = docs.withColumn("passages", new)
+            found = docs.withColumn(result_col, new)
             continue
-        both = lambda name: F.array_sort(F.array_union(f"passages.{name}", f"_new.{name}")).alias(name)
-        merged = F.struct("passages.n_words", both("hit_words"), both("items"))
-        found = stored(found, "passages").withColumn("_new", new).withColumn("passages", merged).drop("_new")
+        new_col = free_name(found, "_new")
+        both = lambda name: F.array_sort(F.array_union(f"{result_col}.{name}", f"{new_col}.{name}")).alias(name)
+        merged = F.struct(f"{result_col}.n_words", both("hit_words"), both("items"))
+        found = stored(found, "passages").withColumn(new_col, new).withColumn(result_col, merged).drop(new_col)
     return found
 
 
@@ -154,8 +157,8 @@ def contamination_report(found: DataFrame, id_col: str = "doc_id") -> DataFrame:
 
 def remove_documents(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents that hold no benchmark passage, with their own columns."""
-    found = find_passages(docs, benchmark, **options)
-    return found.where(F.size("passages.hit_words") == 0).select(*docs.columns)
+    name = free_name(docs, "passages")
+    return find_passages(docs, benchmark, result_col=name, **options).where(F.size(f"{name}.hit_words") == 0).drop(name)
 
 
 def remove_spans(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
@@ -165,8 +168,9 @@ def remove_spans(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     def cut(texts: pa.Array, hit_words: pa.Array) -> pa.Array:
         return pa.array([cut_words(t, h) for t, h in zip(texts.to_pylist(), hit_words.to_pylist())], pa.string())
 
-    found = find_passages(docs, benchmark, text_col=text_col, **options)
-    return found.withColumn(text_col, cut(F.col(text_col), F.col("passages.hit_words"))).select(*docs.columns)
+    name = free_name(docs, "passages")
+    found = find_passages(docs, benchmark, text_col=text_col, result_col=name, **options)
+    return found.withColumn(text_col, cut(F.col(text_col), F.col(f"{name}.hit_words"))).drop(name)
 
 
 def cut_words(text: str | None, hit_words: list[int]) -> str | None:

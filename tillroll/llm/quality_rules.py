@@ -254,6 +254,13 @@ def judge(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataF
     return scored.withColumn("quality", F.col("quality").withField("kept", kept))
 
 
+def keep_good(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
+    """The documents that `judge` keeps, with their own columns; null and empty texts go, repeated rows stay."""
+    own = F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("own")
+    judged = judge(docs.select(own, F.col(text_col).alias("text")), model)
+    return judged.where("quality.kept").select("own.*")
+
+
 def quality_report(judged: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Per document: the rule statistics and both verdicts."""
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "anomaly")
