@@ -49,7 +49,11 @@ class WordTokenizer:
     def __init__(self, path: str | None):
         self.tokenizer = Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
         self.tokenizer.encode_special_tokens = True
-        self.cache = WordCache(self.tokenizer)
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        # In the tokens of a byte-level BPE each character stands for one byte.
+        token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.cache = WordCache(self.tokenizer, token_bytes=token_bytes)
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts as little-endian unsigned 32-bit integers."""

@@ -16,11 +16,12 @@ class WordCache:
 
     Words live in two generations. When the younger one is full it becomes the older one, and words still in use
     move back from there, so that rare words leave and common ones stay. Both together hold about `limit`
-    characters, entries included.
+    characters, entries included. `token_bytes` holds the length of each token by id, if the tokens of a word are its
+    bytes; the tokenizer then needn't track which token comes from which word.
     """
 
-    def __init__(self, tokenizer: Tokenizer, limit: int = 48_000_000):
-        self.tokenizer, self.limit = tokenizer, limit
+    def __init__(self, tokenizer: Tokenizer, limit: int = 48_000_000, token_bytes: np.ndarray | None = None):
+        self.tokenizer, self.limit, self.token_bytes = tokenizer, limit, token_bytes
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
         self.size = 0
@@ -41,7 +42,14 @@ class WordCache:
         return self.young
 
     def _encode(self, words: list[str]) -> Iterable[tuple[str, bytes]]:
-        encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, "<u4").tobytes()
-        cuts = (4 * np.searchsorted(np.array(encoded.word_ids, np.int64), np.arange(len(words) + 1))).tolist()
-        return ((word, ids[start:end]) for word, start, end in zip(words, cuts, cuts[1:]))
+        if self.token_bytes is None:
+            encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(encoded.ids, "<u4")
+            cuts = np.searchsorted(np.array(encoded.word_ids, np.int64), np.arange(len(words) + 1))
+        else:
+            encoded = self.tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)[0]
+            ids = np.array(encoded.ids, "<u4")
+            word_ends = np.cumsum([len(word.encode()) for word in words])
+            cuts = np.append(0, np.searchsorted(np.cumsum(self.token_bytes[ids]), word_ends) + 1)
+        raw, cuts = ids.tobytes(), (4 * cuts).tolist()
+        return ((word, raw[start:end]) for word, start, end in zip(words, cuts, cuts[1:]))
