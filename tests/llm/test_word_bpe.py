@@ -1,13 +1,16 @@
 """Joined ids equal the tokenizer library's for whole texts, wherever the texts are cut."""
 
 import hashlib
+import os
 import random
 
 import pytest
+from tokenizers import Tokenizer
 
 from tests.llm.rows import documents, made_up_texts
 from tillroll.llm import word_bpe
 from tillroll.llm.word_cache import WordCache
+from tillroll.llm.word_ranks import text_encoder
 
 ALPHABETS = ["a", "ab", "the'sreTHE", "in ing'll!? ", "éàȩ́ ß", "가각각 ", "北京,。　 ", "\n \t12<|endoftext|>", "😀‍👩e'"]
 
@@ -25,6 +28,22 @@ def test_cuts_anywhere_give_the_ids_of_the_whole_text(monkeypatch, long_word):
         assert joined.ids.tolist() == codec.tokenizer.encode(text, add_special_tokens=False).ids, (text, cuts)
 
 
+def test_texts_by_rank_equal_the_library():
+    codec = word_bpe.load_codec(None)
+    for letter in sorted(codec.settled):
+        text = f"a{letter}b1{letter} {letter}'s"
+        assert codec.encode_text(text) == codec.tokenizer.encode(text, add_special_tokens=False).ids, hex(ord(letter))
+    assert not codec.settled.intersection("Σ\x00\x1c\x85😀")
+    for text in ["", "ΟΔΟΣ", "a\x1cb\x85c\x00", "😀 or İI", *filter(None, made_up_texts(200))]:
+        ids = codec.tokenizer.encode(text, add_special_tokens=False).ids
+        assert list(memoryview(word_bpe.text_ids(codec, text)).cast("I")) == ids
+
+
+def test_other_kinds_of_tokenizers_are_left_to_the_library():
+    byte_level = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    assert text_encoder(Tokenizer.from_file(byte_level)) is None
+
+
 def test_words_that_leave_the_cache_are_encoded_again():
     library = word_bpe.load_codec(None).tokenizer
     cache = WordCache(library, limit=2_000)

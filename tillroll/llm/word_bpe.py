@@ -12,6 +12,8 @@ from __future__ import annotations
 import os
 import re
 import unicodedata
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -23,22 +25,24 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillroll.llm.word_cache import WordCache
+from tillroll.llm.word_ranks import settled_characters, text_encoder
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 FIRST_WINDOW = 64
 LONG_WORD = 200
-TEXTS_TOGETHER = 64
 
 # No token and no composed character reaches over these.
 _WORD = re.compile(r"[^ \t-\r]+")
 
 
 class Codec(NamedTuple):
-    """A tokenizer, its cache of words, and its tokens by id."""
+    """A tokenizer, its cache of words, its tokens by id, and a faster way for texts of settled characters."""
 
     tokenizer: Tokenizer
     words: WordCache
     tokens: list[str]
+    encode_text: Callable[[str], list[int]] | None
+    settled: frozenset[str]
 
 
 @lru_cache(maxsize=2)
@@ -53,7 +57,7 @@ def load_codec(path: str | None) -> Codec:
     tokens = [""] * (max(vocabulary.values()) + 1)
     for token, i in vocabulary.items():
         tokens[i] = token
-    return Codec(tokenizer, WordCache(tokenizer), tokens)
+    return Codec(tokenizer, WordCache(tokenizer), tokens, text_encoder(tokenizer), settled_characters())
 
 
 class Piece(NamedTuple):
@@ -141,10 +145,12 @@ def join_all(codec: Codec, text: str, pieces: list[Piece], cuts: list[int]) -> P
     return join(codec, text, left, right, cuts[0], cuts[half], cuts[-1])
 
 
-def _short_ids(codec: Codec, texts: list[str]) -> list[bytes]:
-    words = [_WORD.findall(text) for text in texts]
-    known = codec.words.look_up(word for text in words for word in text)
-    return [b"".join(map(known.__getitem__, text)) for text in words]
+def text_ids(codec: Codec, text: str) -> bytes:
+    """Ids of a whole text at once."""
+    if codec.encode_text and codec.settled.issuperset(text):
+        return array("I", codec.encode_text(text)).tobytes()
+    words = _WORD.findall(text)
+    return b"".join(map(codec.words.look_up(words).__getitem__, words))
 
 
 def encode(
@@ -163,10 +169,8 @@ def encode(
 
     @F.arrow_udf("binary")
     def encode_texts(text: pa.Array) -> pa.Array:
-        codec, ids = load_codec(tokenizer), []
-        for first in range(0, len(text), TEXTS_TOGETHER):
-            ids += _short_ids(codec, text.slice(first, TEXTS_TOGETHER).to_pylist())
-        return pa.array(ids, pa.binary())
+        codec = load_codec(tokenizer)
+        return pa.array([text_ids(codec, t.as_py()) for t in text], pa.binary())
 
     @F.arrow_udf("array<string>")
     def cut(text: pa.Array) -> pa.Array:
@@ -213,7 +217,7 @@ def decode(tokens: DataFrame, tokenizer: str | None = None, ids_col: str = "toke
     def decode_ids(ids: pa.Array) -> pa.Array:
         names = load_codec(tokenizer).tokens
         rows = (None if i.as_py() is None else np.frombuffer(i.as_py(), "<u4").tolist() for i in ids)
-        return pa.array([None if row is None else " ".join([names[i] for i in row]) for row in rows], pa.string())
+        return pa.array([None if row is None else " ".join(map(names.__getitem__, row)) for row in rows], pa.string())
 
     return tokens.withColumn("decoded", decode_ids(F.col(ids_col)))
 
