@@ -11,10 +11,10 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import (
-    approx, baskets, cleaning, customers, growth, history, ingest, pages, periods, reports, repurchase, segments, sharing,
+    approx, baskets, cleaning, customers, demand, growth, history, ingest, pages, periods, reports, repurchase, segments, sharing,
     slices,
 )
-from tillroll.plans import catalog, changes, export, load
+from tillroll.plans import catalog, changes, erasure, export, load
 from tillroll.schema import CSV_LINES_SCHEMA, SLICES_SCHEMA
 from tillroll.session import job_folder
 from tillroll.sources.sales import scan_sales as _scan
@@ -291,6 +291,10 @@ def monthly_revenue_forecast(spark, tables_dir):
     return periods.monthly_revenue_forecast(clean_no_age(spark, tables_dir))
 
 
+def weekly_demand_forecast(spark, tables_dir):
+    return demand.weekly_demand_forecast(clean_no_age(spark, tables_dir))
+
+
 def growth_drivers(spark, tables_dir):
     return growth.growth_drivers(clean_no_age(spark, tables_dir))
 
@@ -390,6 +394,13 @@ def sales_history(spark, tables_dir):
     return changes.store_sales_history(raw_sales(spark, tables_dir), csv_lines(spark, tables_dir), root)
 
 
+def erase_customer_data(spark, tables_dir, customer_ids=None):
+    """Write all tables without the personal data of some customers, the long inactive by default; return the sales."""
+    root = job_folder(spark, "erase_customer_data", fresh=True)
+    sales, lines = raw_sales(spark, tables_dir), csv_lines(spark, tables_dir)
+    return erasure.erase_customer_data(sales, lines, root, customer_ids)
+
+
 def revenue_restatements(spark, tables_dir):
     return history.revenue_restatements(sales_history(spark, tables_dir))
 

@@ -105,6 +105,12 @@ def split_fields(text: Column) -> Column:
     ).otherwise(F.split(text, ",", -1))
 
 
+def integer_field(fields: Column, name: str) -> Column:
+    """The value of a bigint column in a line's split fields, whatever else the line holds; NULL if it doesn't parse."""
+    value = _unquoted_or_null(F.get(fields, SALES_COLUMNS.index(name)))
+    return F.when(~_fails(value, "bigint"), _typed(value, "bigint"))
+
+
 def is_header(line: Column) -> Column:
     """True for a line that names the sales table's columns in order, a byte-order mark in front allowed."""
     text = F.regexp_replace(line, r"^\x{FEFF}|\r\z", "")
