@@ -30,6 +30,7 @@ from tillroll.llm.word_ranks import settled_characters, text_encoder
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 FIRST_WINDOW = 64
 LONG_WORD = 200
+CACHED_CHARS = 6_000_000
 
 # No token and no composed character reaches over these.
 _WORD = re.compile(r"[^ \t-\r]+")
@@ -57,7 +58,7 @@ def load_codec(path: str | None) -> Codec:
     tokens = [""] * (max(vocabulary.values()) + 1)
     for token, i in vocabulary.items():
         tokens[i] = token
-    return Codec(tokenizer, WordCache(tokenizer), tokens, text_encoder(tokenizer), settled_characters())
+    return Codec(tokenizer, WordCache(tokenizer, CACHED_CHARS), tokens, text_encoder(tokenizer), settled_characters())
 
 
 class Piece(NamedTuple):
