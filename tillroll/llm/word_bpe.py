@@ -198,7 +198,9 @@ def encode(
         return pd.DataFrame({"id": [rows["id"].iloc[0]] * copies, "token_ids": [whole.ids.astype("<u4").tobytes()] * copies})
 
     is_short = F.length("text") <= piece_chars
-    short = texts.where(is_short).select("id", encode_texts("text").alias("token_ids"))
+    # As the row of a generator, the ids are made once, not again for each column that later steps derive from them.
+    encoded = F.inline(F.array(F.struct(encode_texts("text").alias("token_ids"))))
+    short = texts.where(is_short).select("id", encoded)
     # Rows of one document are told apart from other rows with its id by the hash of their text.
     long = (
         texts.where(~is_short)
