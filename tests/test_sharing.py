@@ -27,6 +27,18 @@ def test_standardized_sales_equal_brute_force(spark):
     assert sorted(repr(tuple(r)) for r in sharing.standardized_sales(standard).collect()) == expected
 
 
+def test_sales_are_not_shuffled_by_spelling(spark, capsys):
+    raw = jobs.raw_sales(spark, data_dir("odd"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sharing.standardized_sales(raw).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
+
+
 def test_anonymized_sales_hide_rare_groups_and_keep_rows(spark):
     raw = jobs.raw_sales(spark, data_dir("odd"))
     labelled = raw.select("customer_id", "gender", bands.age_group(raw["age"]).alias("age_group")).collect()

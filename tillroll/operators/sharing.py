@@ -10,6 +10,8 @@ from tillroll.operators.text import fold_column
 from tillroll.schema import SALES_COLUMNS
 
 MIN_GROUP_CUSTOMERS = 5
+# Replaced spellings are broadcast to the sales when there are at most this many.
+MAX_BROADCAST_SPELLINGS = 100_000
 
 
 def _unified(sales: DataFrame, column: str) -> DataFrame:
@@ -18,6 +20,10 @@ def _unified(sales: DataFrame, column: str) -> DataFrame:
     spellings = spellings.withColumn("_folded", fold_column(F.col("_text")))
     best = spellings.groupBy("_folded").agg(F.min(F.struct(-F.col("_n"), "_text"))["_text"].alias("_best"))
     changed = spellings.join(best, "_folded").where("_text != _best").select("_text", "_best")
+    # Most sales share a few spellings, so a shuffle by spelling would send them to a few tasks.
+    rows = changed.limit(MAX_BROADCAST_SPELLINGS + 1).collect()
+    if len(rows) <= MAX_BROADCAST_SPELLINGS:
+        changed = F.broadcast(sales.sparkSession.createDataFrame(rows, changed.schema))
     out = sales.join(changed, sales[column] == changed["_text"], "left")
     return out.withColumn(column, F.coalesce("_best", column)).select(*sales.columns)
 
