@@ -32,6 +32,12 @@ def test_store_clean_sales_round_trip(spark, scratch_dir):
     assert sorted(map(repr, stored.collect())) == sorted(map(repr, clean.collect()))
 
 
+def test_stored_clean_sales_have_one_small_file_per_month(spark, scratch_dir):
+    raw = jobs.raw_sales(spark, data_dir("odd")).repartition(4)
+    months = export.store_clean_sales(raw, f"{scratch_dir}/clean").count()
+    assert len(read_current(spark, f"{scratch_dir}/clean").inputFiles()) == months
+
+
 def test_export_counts_match_queries(spark, scratch_dir):
     tables = data_dir("sf0.001")
     raw = jobs.raw_sales(spark, tables)

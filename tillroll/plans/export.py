@@ -32,7 +32,9 @@ def store_clean_sales(raw: DataFrame, table_root: str) -> DataFrame:
     """Replace the stored clean rows, partitioned by year_month; return rows and revenue per month,
     read back from the written files."""
     spark = raw.sparkSession
-    path = versioned.write_version(cleaning.clean_sales(raw), table_root, partition_by=["year_month"])
+    # Rebalancing gives each month few files and bounds what a task has to sort, however large the input's splits are.
+    clean = cleaning.clean_sales(raw).hint("rebalance", "year_month")
+    path = versioned.write_version(clean, table_root, partition_by=["year_month"])
     written = spark.read.parquet(path)
     return written.groupBy("year_month").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("total_sale").cast(M.TOTAL).alias("revenue")
