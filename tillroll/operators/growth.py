@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import TOTAL
 from tillroll.functions.sqltext import cents, money, rdiv
+from tillroll.operators import overlaps
 from tillroll.operators.cleaning import with_clean
+from tillroll.session import work_root
 
 DIMENSIONS = ("category", "gender", "age_group", "time_of_day")
 
@@ -21,37 +25,57 @@ def _rounded_quotient(num: Column, den: Column) -> Column:
     return F.signum(num).cast("int") * F.signum(den).cast("int") * whole.cast("decimal(20,0)")
 
 
+def _customers_by_repeating(sales: DataFrame, in_subset: list[Column]) -> DataFrame:
+    """Distinct customers per group and year, by repeating each customer per subset."""
+    buyers = sales.where(F.col("customer_id").isNotNull()).select(*DIMENSIONS, "year", "customer_id").distinct()
+    rows = buyers.select(F.explode(F.array(*in_subset)).alias("_in"), "year", "customer_id").select("_in.*", "year", "customer_id")
+    return rows.distinct().groupBy("_subset", *DIMENSIONS, "year").agg(F.count(F.lit(1)).alias("_cust"))
+
+
 def growth_drivers(clean: DataFrame, base: int = 2022, target: int = 2023) -> DataFrame:
     """Revenue and customers of two years for every combination of the dashboard's filters.
 
     There is one row per subset of `DIMENSIONS`, named in `dimensions`, and combination of values in it. `excess_change`
     is what a group gained beyond growth at the rate of all revenue; it is NULL if the base year has no revenue.
 
-    Sales are reduced to one row per customer and combination of all filters before they are repeated per subset.
+    Revenue is summed per combination of all filters before it is repeated per subset. Customers are not repeated.
     """
     in_year = lambda year: F.col("year") == year
     both = clean.where(in_year(base) | in_year(target))
     sold = lambda year: F.coalesce(F.sum(F.when(in_year(year), F.col("total_sale"))), F.lit(0)).cast(TOTAL)
     overall = both.agg(sold(base).alias("base"), sold(target).alias("target")).first()
 
-    bought = lambda year: F.coalesce(F.bool_or(in_year(year) & F.col("customer_id").isNotNull()), F.lit(False))
-    narrow = both.groupBy(*DIMENSIONS, "customer_id").agg(
-        sold(base).alias("_r0"), sold(target).alias("_r1"), bought(base).alias("_c0"), bought(target).alias("_c1")
-    )
+    work_root(clean.sparkSession)  # checkpoints go to the session's shared folder
+    cell = overlaps.value_id([F.col(name) for name in (*DIMENSIONS, "year")])
+    cells = both.groupBy(*DIMENSIONS, "year").agg(sold(base).alias("_r0"), sold(target).alias("_r1"))
+    cells = cells.withColumn("_cell", cell).checkpoint()
     subsets = [subset for size in range(len(DIMENSIONS) + 1) for subset in combinations(DIMENSIONS, size)]
-    per_customer = narrow.groupingSets(
-        [[F.col(name) for name in (*subset, "customer_id")] for subset in subsets], *DIMENSIONS, "customer_id"
-    ).agg(
-        F.grouping_id().alias("_subset"),
-        F.sum("_r0").alias("_r0"), F.sum("_r1").alias("_r1"), F.bool_or("_c0").alias("_c0"), F.bool_or("_c1").alias("_c1"),
-    )
-    groups = per_customer.groupBy("_subset", *DIMENSIONS).agg(
+    in_subset = [
+        F.struct(
+            F.lit(sum(1 << len(DIMENSIONS) - i for i, name in enumerate(DIMENSIONS) if name not in subset)).alias("_subset"),
+            *[(F.col(name) if name in subset else F.lit(None).cast("string")).alias(name) for name in DIMENSIONS],
+        )
+        for subset in subsets
+    ]
+    keys = ["_subset", *DIMENSIONS]
+    group = overlaps.value_id([F.col(name) for name in (*keys, "year")])
+    repeated = cells.select(F.explode(F.array(*in_subset)).alias("_in"), "year", "_cell", "_r0", "_r1").select("_in.*", "year", "_cell", "_r0", "_r1")
+    pairs = repeated.withColumn("_group", group)
+    if overlaps.fits(cells, pairs, [*keys, "year"]):
+        customers = overlaps.customers_per_group(both.select("customer_id", cell.alias("_cell")), pairs)
+        same = F.col("_id") == F.col("_group")
+    else:
+        customers = _customers_by_repeating(both, in_subset)
+        same = reduce(and_, (F.col(f"_s.{name}").eqNullSafe(F.col(f"_c.{name}")) for name in (*keys, "year")))
+    buyers = lambda year: F.coalesce(F.sum(F.when(F.col("_s.year") == year, F.col("_cust"))), F.lit(0)).cast("bigint")
+    per_year = repeated.groupBy(*keys, "year").agg(F.sum("_r0").alias("_r0"), F.sum("_r1").alias("_r1")).withColumn("_id", group)
+    groups = per_year.alias("_s").join(customers.alias("_c"), same, "left").groupBy(*[F.col(f"_s.{name}") for name in keys]).agg(
         F.sum("_r0").cast(TOTAL).alias("revenue_base"),
         F.sum("_r1").cast(TOTAL).alias("revenue_target"),
-        F.count_if("_c0").alias("customers_base"),
-        F.count_if("_c1").alias("customers_target"),
+        buyers(base).alias("customers_base"),
+        buyers(target).alias("customers_target"),
     )
-    # The first column is the highest bit of the grouping number, the customer the lowest; 0 means grouped by.
+    # The first column is the highest bit of the subset's number; 0 means grouped by.
     named = [
         F.when(F.col("_subset").bitwiseAND(1 << len(DIMENSIONS) - i) == 0, name) for i, name in enumerate(DIMENSIONS)
     ]
