@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tillroll import jobs
-from tillroll.operators import cleaning, ingest, reports
+from tillroll.operators import cleaning, history, ingest, reports
 from tillroll.plans import export, load
 from tillroll.schema import CSV_LINES_SCHEMA, SALES_COLUMNS, SALES_SCHEMA
 
@@ -198,3 +198,16 @@ def test_counted_lines_spread_one_large_file(spark):
     lines = spark.createDataFrame(rows, CSV_LINES_SCHEMA).repartition(8)
     got = ingest.counted_lines(lines).select("file_name", "line_no", "arrived_at", "line")
     assert sorted(tuple(r) for r in got.collect()) == _counted_brute_force(lines.collect())
+
+
+def test_merges_leave_stored_rows_where_they_are(spark):
+    stored = jobs.raw_sales(spark, data_dir("sf0.001"))
+    incoming = ingest.accepted_with_arrival(jobs.csv_lines(spark, data_dir("sf0.001"))).localCheckpoint()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables that are too large for it
+    try:
+        merged, versions = ingest.merge_sales_corrections(stored, incoming), history.sales_history(stored, incoming)
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in (merged, versions)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plans[0]
+    assert "BroadcastHashJoin" in plans[1]

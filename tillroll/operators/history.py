@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import calendar
 from tillroll.functions.measures import TOTAL
+from tillroll.operators.ingest import replaced_numbers
 from tillroll.schema import SALES_COLUMNS
 
 MONTH_ENDS = [dt.date(2022 + i // 12, i % 12 + 1, 1) for i in range(1, 26)]
@@ -42,7 +43,10 @@ def sales_history(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         F.col("arrived_at").alias("valid_from"),
         F.when(line == F.col("_last"), F.col("_next")).otherwise(F.col("_at")).alias("valid_to"),
     )
-    first = arrivals.groupBy("_id").agg(F.min("_at").alias("valid_to"))
+    # Few stored sales are replaced. When the first arrivals of those go to every task, stored rows needn't be shuffled.
+    numbers, few = replaced_numbers(stored, incoming)
+    first = arrivals.groupBy("_id").agg(F.min("_at").alias("valid_to")).join(numbers, "_id", "left_semi")
+    first = F.broadcast(first) if few else first
     replaced = stored.join(first, stored["transactions_id"] == first["_id"], "left").select(
         *SALES_COLUMNS,
         F.lit(None).cast("string").alias("file_name"),

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import measures as M
 from tillroll.schema import SALES_COLUMNS, SALES_SCHEMA
+from tillroll.session import work_root
+
+# Replaced sale numbers go to every task when there are at most this many.
+MAX_BROADCAST_NUMBERS = 4_000_000
 
 # A field and the comma before it: wrapped in double quotes up to the next comma or the end, or plain.
 FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
@@ -249,6 +253,35 @@ def late_arrival_profile(lines: DataFrame) -> DataFrame:
     )
 
 
+def replaced_numbers(stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame, bool]:
+    """The sale numbers that both have, and whether they are few enough to go to every task.
+
+    Corrections are rare beside the stored sales. To find them only the numbers are shuffled, so that the whole rows
+    can stay where they are.
+    """
+    work_root(stored.sparkSession)  # checkpoints go to the session's shared folder
+    numbers = incoming.where(F.col("transactions_id").isNotNull()).select(F.col("transactions_id").alias("_id")).distinct()
+    found = stored.select("transactions_id").join(numbers, F.col("transactions_id") == F.col("_id"), "left_semi")
+    found = found.select(F.col("transactions_id").alias("_id")).distinct().checkpoint()
+    few = found.count() <= MAX_BROADCAST_NUMBERS
+    return (F.broadcast(found) if few else found), few
+
+
+def kept_after_merge(stored: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Stored rows whose number is not among the replaced `numbers`."""
+    return stored.join(numbers, stored["transactions_id"] == numbers["_id"], "left_anti").select(*SALES_COLUMNS)
+
+
+def latest_sales(incoming: DataFrame) -> DataFrame:
+    """Per sale number its latest incoming row (then the greatest file name, then line number); all rows without one."""
+    keyed = incoming.where(F.col("transactions_id").isNotNull())
+    order = F.struct("arrived_at", "file_name", "line_no", *SALES_COLUMNS)
+    winners = keyed.groupBy("transactions_id").agg(F.max(order).alias("_w")).select(
+        *[F.col(f"_w.{c}").alias(c) for c in SALES_COLUMNS]
+    )
+    return winners.unionByName(incoming.where(F.col("transactions_id").isNull()).select(*SALES_COLUMNS))
+
+
 def merge_sales_corrections(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Upsert parsed CSV sales into the stored table by sale number.
 
@@ -257,12 +290,5 @@ def merge_sales_corrections(stored: DataFrame, incoming: DataFrame) -> DataFrame
     then line number). Stored rows whose number is replaced disappear, repeats included;
     incoming rows without a number are added as they are.
     """
-    keyed = incoming.where(F.col("transactions_id").isNotNull())
-    order = F.struct("arrived_at", "file_name", "line_no", *SALES_COLUMNS)
-    winners = keyed.groupBy("transactions_id").agg(F.max(order).alias("_w")).select(
-        *[F.col(f"_w.{c}").alias(c) for c in SALES_COLUMNS]
-    )
-    ids = winners.select(F.col("transactions_id").alias("_id"))
-    kept = stored.join(ids, stored["transactions_id"] == ids["_id"], "left_anti")
-    unnumbered = incoming.where(F.col("transactions_id").isNull()).select(*SALES_COLUMNS)
-    return kept.select(*SALES_COLUMNS).unionByName(winners).unionByName(unnumbered)
+    numbers, _ = replaced_numbers(stored, incoming)
+    return kept_after_merge(stored, numbers).unionByName(latest_sales(incoming))
