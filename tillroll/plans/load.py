@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.ingest import (
-    accepted_with_arrival, counted_lines, is_header, merge_sales_corrections, parse_lines, quarantine_bad_csv_lines,
+    accepted_with_arrival, counted_lines, is_header, kept_after_merge, latest_sales, merge_sales_corrections, parse_lines,
+    quarantine_bad_csv_lines, replaced_numbers,
 )
 from tillroll.schema import CSV_LINES_SCHEMA, SALES_COLUMNS
 from tillroll.sources import csv_files, monthly, versioned
@@ -124,10 +125,15 @@ def merge_into_months(spark: SparkSession, table_root: str, lines: DataFrame) ->
     months are searched by sale number and date alone; whole rows are read and written for the touched months only.
     """
     incoming = versioned.stage_batch(accepted_with_arrival(lines), table_root)
-    numbers = incoming.where("transactions_id IS NOT NULL").select("transactions_id").distinct()
-    replaced = monthly.read_months(spark, table_root).join(numbers, "transactions_id", "left_semi")
+    stored = monthly.read_months(spark, table_root)
+    numbers, few = replaced_numbers(stored, incoming)
+    replaced = stored.join(numbers, stored["transactions_id"] == numbers["_id"], "left_semi")
     touched = monthly.months_of(replaced.select("sale_date").unionByName(incoming.select("sale_date")))
     if touched:
-        merged = merge_sales_corrections(monthly.read_months(spark, table_root, touched), incoming)
-        monthly.write_months(merged, table_root, monthly.month_of("sale_date"), touched)
+        kept, latest = kept_after_merge(monthly.read_months(spark, table_root, touched), numbers), latest_sales(incoming)
+        month = monthly.month_of("sale_date")
+        if few:
+            monthly.write_months(latest, table_root, month, touched, placed=kept)
+        else:
+            monthly.write_months(kept.unionByName(latest), table_root, month, touched)
     return touched

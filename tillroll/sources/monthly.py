@@ -49,15 +49,21 @@ def read_months(spark: SparkSession, root: str, months: list[str] | None = None)
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
-def write_months(rows: DataFrame, root: str, month: Column, months: list[str] | None = None) -> None:
+def write_months(
+    rows: DataFrame, root: str, month: Column, months: list[str] | None = None, placed: DataFrame | None = None
+) -> None:
     """Replace `months`, or the whole table, by `rows`; a month without rows disappears.
 
-    `month` gives each row's month, which must be one of `months`.
+    `month` gives each row's month, which must be one of `months`. Rows read from a table stored by month can be given
+    as `placed`: each of their tasks holds few months already, so they are written without a shuffle.
     """
     spark, version = rows.sparkSession, versioned.new_name()
     folder = f"rows/{version}"
     # Rebalancing gives each month few files, and splits a month that is too large for one task.
-    rows.withColumn("month", month).hint("rebalance", "month").write.partitionBy("month").parquet(f"{root}/{folder}")
+    dealt = rows.withColumn("month", month).hint("rebalance", "month")
+    if placed is not None:
+        dealt = placed.withColumn("month", month).unionByName(dealt)
+    dealt.write.partitionBy("month").parquet(f"{root}/{folder}")
     kept = {} if months is None else {m: f for m, f in stored_months(spark, root).items() if m not in set(months)}
     written = [name for name in versioned.child_names(spark, f"{root}/{folder}") if name.startswith("month=")]
     listed = kept | {name.removeprefix("month="): f"{folder}/{name}" for name in written}
