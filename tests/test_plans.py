@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tillroll import jobs
-from tillroll.operators import approx, cleaning, reports
+from tillroll.operators import approx, cleaning, customers, reports
 from tillroll.operators.text import category_spelling_variants, fold_text
 from tillroll.plans import catalog, export
 from tillroll.sources.versioned import read_current
@@ -87,3 +89,12 @@ def test_spelling_variants(spark):
         by_fold.setdefault(r["folded"], set()).add(r["category"])
     for r in out:
         assert r["variants"] == len(by_fold[r["folded"]])
+
+
+def test_reports_neither_sort_rows_nor_shuffle_sums_per_customer(spark):
+    clean = jobs.clean(spark, data_dir("sf0.001"))
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan(customers.rfm_raw(clean))
+    for report in (reports.monthly_sales, reports.executive_kpis):
+        per_customer = re.findall(r"keys=\[[^\]]*customer_id[^\]]*\], functions=\[(.*?)\]", plan(report(clean)))
+        assert per_customer and not any(per_customer)

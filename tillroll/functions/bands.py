@@ -69,3 +69,11 @@ def rank_of(value: Column, order: list[str]) -> Column:
         cond = value == label
         expr = F.when(cond, i) if expr is None else expr.when(cond, i)
     return expr
+
+
+def age_group_of_rank(rank: Column) -> Column:
+    """The age band at a position of AGE_ORDER, which is in the order of the texts too.
+
+    The greatest rank of a group of rows is much cheaper than the greatest text, for which Spark sorts the rows.
+    """
+    return F.get(F.array(*map(F.lit, AGE_ORDER)), rank)

@@ -47,11 +47,6 @@ def txn() -> Column:
     return F.count("transactions_id")
 
 
-def cust() -> Column:
-    """CUST: exact distinct non-NULL customers."""
-    return F.count_distinct("customer_id")
-
-
 def rev() -> Column:
     """REV: sum of the sale amounts."""
     return F.sum("total_sale").cast(TOTAL)

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions import bands
 from tillroll.functions import measures as M
 from tillroll.functions.sqltext import hundredths, mean2, money, pct_count, pct_money, rdiv
 from tillroll.operators.cleaning import with_clean
@@ -37,7 +38,7 @@ def customer_summary(clean: DataFrame, as_of: dt.date | str | None = DEFAULT_AS_
         *M.partial_measures(),
         F.count(F.lit(1)).alias("_crows"),
         F.max("age").alias("_age"),
-        F.max("age_group").alias("_age_group"),
+        F.max(bands.rank_of(F.col("age_group"), bands.AGE_ORDER)).alias("_age_rank"),
         F.min("sale_date").alias("_first"),
         F.max("sale_date").alias("_last"),
     )
@@ -50,7 +51,7 @@ def customer_summary(clean: DataFrame, as_of: dt.date | str | None = DEFAULT_AS_
     per_customer = per_category.groupBy(*CUSTOMER_KEY).agg(
         *M.merge_partials(),
         F.max("_age").alias("age"),
-        F.max("_age_group").alias("age_group"),
+        bands.age_group_of_rank(F.max("_age_rank")).alias("age_group"),
         F.min("_first").alias("first_purchase_date"),
         F.max("_last").alias("last_purchase_date"),
         F.count("category").alias("categories_purchased"),
@@ -80,7 +81,7 @@ def rfm_raw(clean: DataFrame, as_of: dt.date | str | None = DEFAULT_AS_OF) -> Da
     """Recency, frequency and monetary value per (customer_id, gender), with age and age band."""
     return clean.groupBy(*CUSTOMER_KEY).agg(
         F.max("age").alias("age"),
-        F.max("age_group").alias("age_group"),
+        bands.age_group_of_rank(F.max(bands.rank_of(F.col("age_group"), bands.AGE_ORDER))).alias("age_group"),
         F.datediff(_as_of(as_of), F.max("sale_date")).alias("recency_days"),
         M.txn().alias("frequency"),
         M.rev().alias("monetary"),

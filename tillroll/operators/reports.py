@@ -7,7 +7,10 @@ measure is a built-in aggregate that Spark combines map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import bands, calendar
@@ -20,22 +23,32 @@ def _asc(*names: str):
     return [F.col(n).asc_nulls_last() for n in names]
 
 
+def _grouped(clean: DataFrame, keys: list[str], measures: list[Column], customers: str = "unique_customers") -> DataFrame:
+    """Clean rows grouped by `keys`, with `measures` and then the exact distinct customers.
+
+    A distinct count beside sums makes Spark shuffle all sums per customer. Counted apart, only customers are shuffled.
+    """
+    groups = clean.groupBy(*keys).agg(*measures)
+    buyers = clean.where(F.col("customer_id").isNotNull()).select(*[F.col(k).alias(f"_{k}") for k in keys], "customer_id")
+    counts = buyers.distinct().groupBy(*[f"_{k}" for k in keys]).agg(F.count(F.lit(1)).alias("_cust"))
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys), F.lit(True))
+    return groups.join(counts, same, "left").select(*groups.columns, F.coalesce("_cust", F.lit(0)).alias(customers))
+
+
 def monthly_sales(clean: DataFrame) -> DataFrame:
     """Monthly transactions, customers, revenue, profit, margin, order value and units.
 
     Rows with no sale date form one group with NULL keys. Months with no sales have no row.
     """
     return (
-        clean.groupBy("year", "month_num")
-        .agg(
+        _grouped(clean, ["year", "month_num"], [
             M.txn().alias("total_transactions"),
-            M.cust().alias("unique_customers"),
             M.rev().alias("total_revenue"),
             M.profit().alias("total_profit"),
             M.margin().alias("avg_margin_pct"),
             M.aov().alias("avg_order_value"),
             M.units().alias("total_units_sold"),
-        )
+        ])
         .select(
             "year",
             "month_num",
@@ -110,16 +123,17 @@ def category_performance(clean: DataFrame) -> DataFrame:
 
     The grand total is a window over the grouped rows only (one row per category).
     """
-    grouped = clean.groupBy("category").agg(
-        M.txn().alias("total_transactions"),
-        M.cust().alias("unique_customers"),
+    measures = [
         M.rev().alias("total_revenue"),
         M.profit().alias("total_profit"),
         M.margin().alias("avg_margin_pct"),
         M.aov().alias("avg_order_value"),
         M.units().alias("units_sold"),
         M.mean_of(F.sum("price_per_unit"), F.count("price_per_unit")).alias("avg_price_per_unit"),
-    )
+    ]
+    grouped = _grouped(clean, ["category"], [M.txn().alias("total_transactions"), *measures])
+    first = ["category", "total_transactions", "unique_customers"]
+    grouped = grouped.select(*first, *[c for c in grouped.columns if c not in first])
     whole = F.sum("total_revenue").over(Window.partitionBy())
     return grouped.select(
         "*", M.percent(F.col("total_revenue"), whole).alias("revenue_share_pct")
@@ -151,15 +165,13 @@ def category_monthly_trend(clean: DataFrame) -> DataFrame:
 def gender_analysis(clean: DataFrame) -> DataFrame:
     """Transactions, revenue, order value, units, margin and customers per gender and category."""
     return (
-        clean.groupBy("gender", "category")
-        .agg(
+        _grouped(clean, ["gender", "category"], [
             M.txn().alias("total_transactions"),
             M.rev().alias("total_revenue"),
             M.aov().alias("avg_order_value"),
             M.units().alias("units_sold"),
             M.margin().alias("avg_margin_pct"),
-            M.cust().alias("unique_customers"),
-        )
+        ])
         .orderBy(F.col("gender").asc_nulls_last(), F.col("total_revenue").desc_nulls_first())
     )
 
@@ -167,14 +179,12 @@ def gender_analysis(clean: DataFrame) -> DataFrame:
 def age_analysis(clean: DataFrame) -> DataFrame:
     """Transactions, revenue, order value, units and customers per raw-age band and category."""
     return (
-        clean.groupBy("age_group", "category")
-        .agg(
+        _grouped(clean, ["age_group", "category"], [
             M.txn().alias("total_transactions"),
             M.rev().alias("total_revenue"),
             M.aov().alias("avg_order_value"),
             M.units().alias("units_sold"),
-            M.cust().alias("unique_customers"),
-        )
+        ])
         .orderBy(
             bands.rank_of(F.col("age_group"), bands.AGE_ORDER).asc_nulls_last(),
             F.col("total_revenue").desc_nulls_first(),
@@ -185,13 +195,11 @@ def age_analysis(clean: DataFrame) -> DataFrame:
 def age_gender_matrix(clean: DataFrame) -> DataFrame:
     """Transactions, revenue, order value and customers per raw-age band and gender."""
     return (
-        clean.groupBy("age_group", "gender")
-        .agg(
+        _grouped(clean, ["age_group", "gender"], [
             M.txn().alias("total_transactions"),
             M.rev().alias("total_revenue"),
             M.aov().alias("avg_order_value"),
-            M.cust().alias("unique_customers"),
-        )
+        ])
         .orderBy(
             bands.rank_of(F.col("age_group"), bands.AGE_ORDER).asc_nulls_last(),
             F.col("gender").asc_nulls_last(),
@@ -223,14 +231,13 @@ def time_of_day_analysis(clean: DataFrame) -> DataFrame:
 
 def quarterly_performance(clean: DataFrame) -> DataFrame:
     """Shared measures per calendar quarter, computed from rows (never from monthly figures)."""
-    grouped = clean.groupBy("year", "quarter").agg(
+    grouped = _grouped(clean, ["year", "quarter"], [
         M.txn().alias("total_transactions"),
-        M.cust().alias("unique_customers"),
         M.rev().alias("total_revenue"),
         M.profit().alias("total_profit"),
         M.margin().alias("avg_margin_pct"),
         M.aov().alias("avg_order_value"),
-    )
+    ])
     return grouped.select(
         "year",
         "quarter",
@@ -289,10 +296,9 @@ def transaction_distribution(clean: DataFrame) -> DataFrame:
 
 
 def kpi_columns() -> list:
-    """The headline aggregates over a set of clean rows."""
+    """The headline aggregates over a set of clean rows, but for the customers."""
     return [
         M.txn().alias("total_transactions"),
-        M.cust().alias("total_customers"),
         M.rev().alias("total_revenue"),
         M.profit().alias("total_gross_profit"),
         M.margin().alias("avg_profit_margin_pct"),
@@ -313,7 +319,9 @@ def kpi_ratios() -> list:
 
 def executive_kpis(clean: DataFrame) -> DataFrame:
     """One row of headline figures over all clean rows, each computed from the rows themselves."""
-    return clean.agg(*kpi_columns()).select("*", *kpi_ratios())
+    figures = _grouped(clean, [], kpi_columns(), "total_customers")
+    first = ["total_transactions", "total_customers"]
+    return figures.select(*first, *[c for c in figures.columns if c not in first], *kpi_ratios())
 
 
 def monthly_category_share(clean: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions import measures as M
+from tillroll.llm import storage
 from tillroll.operators import cleaning, customers, reports
 from tillroll.operators.customers import DEFAULT_AS_OF
 from tillroll.operators.ingest import counted_lines, merge_sales_corrections, parse_lines
@@ -43,7 +44,8 @@ def store_clean_sales(raw: DataFrame, table_root: str) -> DataFrame:
 
 def report_frames(clean: DataFrame, as_of) -> dict[str, DataFrame]:
     """Every report but the clean table itself, by name, over the clean rows."""
-    rfm = customers.rfm_raw(clean, as_of)
+    # Three reports read these rows, so they are computed once.
+    rfm = storage.stored(customers.rfm_raw(clean, as_of), "rfm")
     scores = customers.rfm_scores(rfm)
     return {
         "monthly_sales": reports.monthly_sales(clean),
