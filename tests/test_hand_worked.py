@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import ROUND_HALF_UP
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
+from tillroll.functions import measures as M
 from tillroll.operators import cleaning, customers, reports
 from tillroll.schema import SALES_SCHEMA
 
@@ -106,3 +109,11 @@ def test_empty_table(spark):
     row = reports.executive_kpis(cleaning.clean_sales(raw)).first()
     assert row["total_transactions"] == 0 and row["total_customers"] == 0
     assert row["total_revenue"] is None and row["revenue_per_customer"] is None
+
+
+def test_margins_of_small_and_very_large_amounts(spark):
+    rows = [(part, whole) for part in ("0.01", "-0.01", "1.25", "9999999999999.99") for whole in ("2.00", "-8.00", "0.00", "3e13")]
+    amounts = spark.createDataFrame(rows, "a string, b string").select(F.col("a").cast("decimal(19,2)"), F.col("b").cast("decimal(18,2)"))
+    for part, whole, found in amounts.select("a", "b", M.percent_of_amount(F.col("a"), F.col("b"))).collect():
+        expected = (part * 100 / whole).quantize(D("0.01"), ROUND_HALF_UP) if whole else None
+        assert found == expected

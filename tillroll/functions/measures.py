@@ -7,10 +7,14 @@ fractional digits before rounding to 2 (Spark's decimal `avg` stops at 6, which
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TOTAL = "decimal(38,2)"
+# 20,000 times the cents of this amount fit in 64 bits, and doubles hold them exactly.
+MAX_FAST_AMOUNT = 2_000_000_000_000
 
 
 def col(c: str | Column) -> Column:
@@ -34,6 +38,21 @@ def percent(part: Column, whole: Column, scale: int = 2) -> Column:
     return F.round(F.try_divide(n, d), scale).cast(TOTAL)
 
 
+def percent_of_amount(part: Column, amount: Column) -> Column:
+    """`percent(part, amount)` of two amounts of money, for every row of a large table.
+
+    Decimal division takes most of the time of cleaning a sale. Amounts of up to MAX_FAST_AMOUNT are divided as whole
+    cents instead, which is exact too.
+    """
+    cents = lambda x: F.rint(x.cast("double") * 100).cast("bigint")
+    p, a = cents(part) * 10_000, cents(amount)
+    # Adding half of the divisor, with the sign of the dividend, rounds half away from zero.
+    hundredths = F.call_function("div", 2 * p + F.signum(p).cast("bigint") * F.abs(a), F.nullif(2 * a, F.lit(0)))
+    small = (F.abs(part.cast("double")) <= MAX_FAST_AMOUNT) & (F.abs(amount.cast("double")) <= MAX_FAST_AMOUNT)
+    exact = (hundredths.cast("decimal(19,0)") * F.lit(Decimal("0.01"))).cast(TOTAL)
+    return F.when(small, exact).otherwise(percent(part, amount))
+
+
 def mean_of(total: Column, count: Column, scale: int = 2) -> Column:
     """Mean from a partial sum and count, rounded; NULL when the count is 0."""
     return quotient(total, count, scale)

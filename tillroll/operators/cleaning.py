@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions import bands, calendar
-from tillroll.functions.measures import TOTAL, percent
+from tillroll.functions.measures import TOTAL, percent_of_amount
 from tillroll.functions.sqltext import cents, hundredths, rdiv
 
 # The gender mean ages are broadcast to the fact rows when there are at most this many genders.
@@ -64,7 +64,7 @@ def gender_age_means(raw: DataFrame) -> DataFrame:
     )
 
 
-def _means_for_join(raw: DataFrame) -> tuple[DataFrame, bool]:
+def means_for_join(raw: DataFrame) -> tuple[DataFrame, bool]:
     """The (gender, mean) table and whether it is small enough to broadcast.
 
     The table has one row per distinct gender text. Its size is checked by fetching at most
@@ -120,7 +120,7 @@ def enrich(kept: DataFrame, imputed_age: Column) -> DataFrame:
         cogs.alias("cogs"),
         total.alias("total_sale"),
         gross.alias("gross_profit"),
-        percent(gross, total).cast("decimal(38,2)").alias("profit_margin_pct"),
+        percent_of_amount(gross, total).alias("profit_margin_pct"),
         *calendar.date_columns(d)[:7],
         calendar.day_num(d).alias("day_num"),
         hour.alias("hour_of_day"),
@@ -130,16 +130,17 @@ def enrich(kept: DataFrame, imputed_age: Column) -> DataFrame:
     )
 
 
-def clean_sales(raw: DataFrame) -> DataFrame:
+def clean_sales(raw: DataFrame, means: tuple[DataFrame, bool] | None = None) -> DataFrame:
     """Cleaned, enriched sales: one row per raw row with a sale amount, repeats kept.
 
     Repairs: quantity defaults to 1; a missing unit price is the sale over the raw quantity
     (6 places, NULL for no or zero quantity); a missing cost is 0; a missing age is its
     gender's mean age over kept rows. Adds profit, margin, calendar, day-part, age-band and
-    tier columns. The imputation table has one row per gender, broadcast after a size check.
+    tier columns. The imputation table has one row per gender, broadcast after a size check. When
+    `raw` is a part of a larger table, `means` is `means_for_join` of that table.
     """
     kept = kept_sales(raw)
-    means, small = _means_for_join(raw)
+    means, small = means or means_for_join(raw)
     right = F.broadcast(means) if small else means
     joined = kept.join(right, kept["gender"].eqNullSafe(right["_g"]), "left")
     return enrich(joined, F.col("_mean"))
