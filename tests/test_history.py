@@ -55,3 +55,8 @@ def test_restatements_equal_a_count_per_date(spark, tables):
         before = expected[order[place - 1]].get(r["year_month"]) if place else None
         assert r["previous_revenue"] == before
         assert r["restated"] == (None if before is None else r["revenue"] - before)
+
+
+def test_restatements_read_the_sales_without_storing_their_history(spark):
+    files = jobs.revenue_restatements(spark, data_dir("sf0.001")).inputFiles()
+    assert any(f.endswith("/retail_sales.parquet") for f in files)

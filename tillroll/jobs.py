@@ -402,7 +402,9 @@ def erase_customer_data(spark, tables_dir, customer_ids=None):
 
 
 def revenue_restatements(spark, tables_dir):
-    return history.revenue_restatements(sales_history(spark, tables_dir))
+    root = job_folder(spark, "revenue_restatements", fresh=True)
+    versions = changes.sale_versions(raw_sales(spark, tables_dir), csv_lines(spark, tables_dir), root)
+    return history.revenue_restatements(versions)
 
 
 # --- SQL views, stored tables and exports ----------------------------------------------------------

@@ -32,10 +32,14 @@ REPORT_KEYS = {
 }
 
 
+def sale_versions(stored: DataFrame, lines: DataFrame, work_root: str) -> DataFrame:
+    """Every version of every sale. Only the parsed lines are written; what reads a few columns needs no copy of all."""
+    return history.sales_history(stored, versioned.stage_batch(accepted_with_arrival(lines), work_root))
+
+
 def store_sales_history(stored: DataFrame, lines: DataFrame, table_root: str) -> DataFrame:
     """Write the history of all sales as the table's current copy and return it read back."""
-    incoming = versioned.stage_batch(accepted_with_arrival(lines), table_root)
-    path = versioned.write_version(history.sales_history(stored, incoming), table_root)
+    path = versioned.write_version(sale_versions(stored, lines, table_root), table_root)
     return stored.sparkSession.read.parquet(path)
 
 
