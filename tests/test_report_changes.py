@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 
@@ -10,6 +11,7 @@ from tests.conftest import data_dir
 from tillroll import jobs
 from tillroll.operators import cleaning, customers, ingest, reports
 from tillroll.plans import changes
+from tillroll.schema import SALES_SCHEMA
 
 
 def rows(df):
@@ -57,3 +59,16 @@ def test_unchanged_sales_change_no_report(spark, scratch_dir):
     none = jobs.csv_lines(spark, tables).limit(0)
     found = changes.report_changes_after_merge(jobs.raw_sales(spark, tables), none, scratch_dir).collect()
     assert all((r["added"], r["changed"], r["removed"]) == (0, 0, 0) for r in found)
+
+
+def test_only_sales_that_a_merge_can_change_are_compared(spark):
+    # Made-up sales: number 1 is replaced, 4 is new, and the mean age of women moves from 30 to 40.
+    sale = lambda i, gender, age: (i, None, None, i, gender, age, "Beauty", 1, None, None, Decimal(5))
+    table = lambda *rows: spark.createDataFrame(rows, SALES_SCHEMA)
+    kept = table(sale(2, "Female", None), sale(3, "Male", 50), sale(5, "Male", None))
+    stored, latest = kept.unionByName(table(sale(1, "Female", 30))), table(sale(1, "Female", 40), sale(4, "Male", 50))
+    numbers = spark.createDataFrame([(1,)], "_id bigint")
+    means = [cleaning.means_for_join(sales) for sales in (stored, kept.unionByName(latest))]
+    sides = changes.clean_sides(stored, kept, latest, numbers, *means)
+    ages = [{r["transactions_id"]: r["age"] for r in side.collect()} for side in sides]
+    assert ages == [{1: 30, 2: 30}, {1: 40, 2: 40, 4: 50}]
