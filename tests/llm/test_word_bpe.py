@@ -3,12 +3,16 @@
 import hashlib
 import os
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.rows import documents, made_up_texts
 from tillroll.llm import word_bpe
+from tillroll.llm.arrays import packed
 from tillroll.llm.word_cache import WordCache
 from tillroll.llm.word_ranks import text_encoder
 
@@ -53,6 +57,33 @@ def test_words_that_leave_the_cache_are_encoded_again():
         assert len(cache.young) + len(cache.old) < 400
 
 
+def test_digests_hold_one_text_of_ids_at_a_time():
+    ids = np.arange(10_000, 30_000, dtype="<u4")
+    rows = pa.array([ids.tobytes()] * 100, pa.binary())
+    text = " ".join(map(str, ids.tolist()))
+    tracemalloc.start()
+    try:
+        found = word_bpe.digest_ids(rows).to_pylist()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == [hashlib.sha256(text.encode()).hexdigest()] * 100
+    assert peak < 30 * len(text)
+
+
+def test_packed_arrays_equal_arrow_and_hold_values_once():
+    for values in ([], [None], ["", None, "é", "word " * 9] * 5, ["a"] * 9):
+        array = packed((None if v is None else v.encode() for v in values), pa.string())
+        array.validate(full=True)
+        assert array.equals(pa.array(values, pa.string()))
+    tracemalloc.start()
+    try:
+        assert packed((bytes(100_000) for _ in range(100)), pa.binary()).nbytes > 10_000_000
+        assert tracemalloc.get_traced_memory()[1] < 13_000_000
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("piece_chars", [50, 100_000])
 def test_documents(spark, piece_chars):
     texts = [*made_up_texts(120), "word " * 40, "word " * 40, "<|endoftext|> stays text"]

@@ -9,6 +9,7 @@ of the whole text. If a window never agrees with a side, it grows to the whole t
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import unicodedata
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tillroll.llm.arrays import packed
 from tillroll.llm.word_cache import WordCache
 from tillroll.llm.word_ranks import settled_characters, text_encoder
 
@@ -37,28 +39,37 @@ _WORD = re.compile(r"[^ \t-\r]+")
 
 
 class Codec(NamedTuple):
-    """A tokenizer, its cache of words, its tokens by id, and a faster way for texts of settled characters."""
+    """A tokenizer, its cache of words, and a faster way for texts of settled characters."""
 
     tokenizer: Tokenizer
     words: WordCache
-    tokens: list[str]
     encode_text: Callable[[str], list[int]] | None
     settled: frozenset[str]
 
 
+def _load(path: str | None) -> Tokenizer:
+    return Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
+
+
 @lru_cache(maxsize=2)
 def load_codec(path: str | None) -> Codec:
     """The tokenizer of a file, loaded once per process. Control tokens spelled out in a text are ordinary text."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-    tokenizer = Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
+    tokenizer = _load(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = True
-    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+    return Codec(tokenizer, WordCache(tokenizer, CACHED_CHARS), text_encoder(tokenizer), settled_characters())
+
+
+@lru_cache(maxsize=2)
+def load_tokens(path: str | None) -> list[str]:
+    """The tokens of a file by id: all that decoding needs, at a fraction of an encoder's memory."""
+    vocabulary = _load(path).get_vocab(with_added_tokens=True)
     tokens = [""] * (max(vocabulary.values()) + 1)
     for token, i in vocabulary.items():
         tokens[i] = token
-    return Codec(tokenizer, WordCache(tokenizer, CACHED_CHARS), tokens, text_encoder(tokenizer), settled_characters())
+    return tokens
 
 
 class Piece(NamedTuple):
@@ -171,7 +182,7 @@ def encode(
     @F.arrow_udf("binary")
     def encode_texts(text: pa.Array) -> pa.Array:
         codec = load_codec(tokenizer)
-        return pa.array([text_ids(codec, t.as_py()) for t in text], pa.binary())
+        return packed((text_ids(codec, t.as_py()) for t in text), pa.binary())
 
     @F.arrow_udf("array<string>")
     def cut(text: pa.Array) -> pa.Array:
@@ -182,7 +193,7 @@ def encode(
     def encode_pieces(text: pa.Array) -> pa.Array:
         codec = load_codec(tokenizer)
         found = (encode_piece(codec, t.as_py(), 0, len(t.as_py())) for t in text)
-        return pa.array([np.stack(piece).astype("<i4").tobytes() for piece in found], pa.binary())
+        return packed((np.stack(piece).astype("<i4").tobytes() for piece in found), pa.binary())
 
     def join_pieces(rows: pd.DataFrame) -> pd.DataFrame:
         copies = int((rows["place"] == 0).sum())
@@ -218,23 +229,26 @@ def decode(tokens: DataFrame, tokenizer: str | None = None, ids_col: str = "toke
 
     @F.arrow_udf("string")
     def decode_ids(ids: pa.Array) -> pa.Array:
-        names = load_codec(tokenizer).tokens
+        names = load_tokens(tokenizer)
         rows = (None if i.as_py() is None else np.frombuffer(i.as_py(), "<u4").tolist() for i in ids)
-        return pa.array([None if row is None else " ".join(map(names.__getitem__, row)) for row in rows], pa.string())
+        return packed((None if row is None else " ".join(map(names.__getitem__, row)).encode() for row in rows), pa.string())
 
     return tokens.withColumn("decoded", decode_ids(F.col(ids_col)))
 
 
+def digest_ids(ids: pa.Array) -> pa.Array:
+    """SHA-256 of each row's ids as text. Only one such text is held at a time, as it is longer than the document."""
+    texts = (" ".join(map(str, np.frombuffer(i.as_py(), "<u4").tolist())) for i in ids)
+    return pa.array([hashlib.sha256(text.encode()).hexdigest() for text in texts], pa.string())
+
+
 def encoding_digests(tokens: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Per document: number of ids, and SHA-256 of the ids as text and of the decoded text."""
-
-    @F.arrow_udf("string")
-    def as_text(ids: pa.Array) -> pa.Array:
-        return pa.array([" ".join(map(str, np.frombuffer(i.as_py(), "<u4").tolist())) for i in ids], pa.string())
+    ids_digest = F.arrow_udf(digest_ids, "string")
 
     return tokens.select(
         id_col,
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2(as_text("token_ids"), 256).alias("ids_sha256"),
+        ids_digest("token_ids").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
