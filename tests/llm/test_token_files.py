@@ -23,6 +23,24 @@ def test_files_equal_whole_text_encoding(spark, scratch_dir):
         start += len(ids)
 
 
+def test_words_equal_the_library():
+    encoder = token_files.WordTokenizer(None)
+    ends = ["", " ", "'s", "'ll.", ",\n", "12!", "  x", " \n"]
+    texts = [f"a{c}b1{c} {c}'s{c}. {c}{c}{ends[i % len(ends)]}" for i, c in enumerate(sorted(encoder.cache.settled))]
+    texts += ["", " ", "a", " a", "'", " '", "a\x1cb\x85 c\x00", "😀 or ΟΔΟΣ.", *filter(None, made_up_texts(200))]
+    wanted = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.ids(texts)] == wanted
+
+
+def test_the_library_merges_each_part_of_words_once():
+    cache, merged = token_files.WordTokenizer(None).cache, []
+    encode = cache.parts._encode
+    cache.parts._encode = lambda words: merged.extend(words) or encode(words)
+    cache.look_up(["house", "house,", "house.", "house!"])
+    cache.look_up(["house...", "house,"])
+    assert sorted(merged) == [" house", "!", ",", ".", "..."]
+
+
 def test_reader_decompresses_one_document_and_checks_it(scratch_dir):
     writer = token_files.TokenFileWriter(f"file://{scratch_dir}", "one.zst")
     parts = [np.arange(n, dtype="<u4").tobytes() for n in (5, 0, 700)]

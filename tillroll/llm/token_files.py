@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tillroll.llm.byte_words import ByteWordCache
 from tillroll.llm.storage import stored
-from tillroll.llm.word_cache import WordCache
 from tillroll.session import job_folder
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -49,12 +49,12 @@ class WordTokenizer:
     def __init__(self, path: str | None):
         self.tokenizer = Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
         self.tokenizer.encode_special_tokens = True
-        self.cache = WordCache(self.tokenizer)
+        self.cache = ByteWordCache(self.tokenizer)
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts as little-endian unsigned 32-bit integers."""
         split = [None if _SPACES.search(text) else _words(text) for text in texts]
-        known = self.cache.look_up(word for words in split if words for word in words)
+        known = self.cache.look_up(set().union(*filter(None, split)))
         return [
             self._whole(text) if words is None else b"".join(map(known.__getitem__, words))
             for text, words in zip(texts, split)
@@ -65,8 +65,9 @@ class WordTokenizer:
 
 
 def _words(text: str) -> list[str]:
-    first, *words = text.split(" ")
-    return [*([first] if first else []), *[" " + word for word in words]]
+    words = text.split(" ")
+    words[0] += " "
+    return words
 
 
 @lru_cache(maxsize=2)

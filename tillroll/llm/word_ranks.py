@@ -32,7 +32,7 @@ def _token_bytes(token: str, byte_of: dict[str, int]) -> bytes:
     return bytes(byte_of[c] for c in (token.removesuffix(WORD_END) if ends else token)) + b" " * ends
 
 
-def _byte_names() -> dict[str, int]:
+def byte_names() -> dict[str, int]:
     """The character that stands for each byte in a byte-level vocabulary: itself if printable, else one from 256 on."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [byte for byte in range(256) if byte not in printable]
@@ -57,7 +57,7 @@ def text_encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]] | None:
     ):
         return None
     words = regex.compile(splitters[0]["pattern"]["Regex"])
-    byte_of = _byte_names()
+    byte_of = byte_names()
     ranks = {_token_bytes(token, byte_of): i for token, i in model["vocab"].items()}
     ranked = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
 
